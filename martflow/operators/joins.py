@@ -1,0 +1,31 @@
+"""Join helpers with an explicit size check before any broadcast.
+
+A side is broadcast only after proving it holds at most ``max_rows`` rows:
+``limit(max_rows + 1).count()`` reads no more than that many rows, so the
+check itself is cheap whatever the table's size.  Sides that fail the check
+are joined by Spark's shuffle joins, and adaptive execution still converts a
+join to a broadcast at run time when the shuffled side turns out small, or
+splits skewed partitions of a hot key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is proven within ``max_rows``."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    return facts.join(broadcast_if_small(dim, max_rows), on, how)
