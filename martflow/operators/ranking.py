@@ -73,3 +73,24 @@ def add_rank(df: DataFrame, order: list[Column], values: list[str], name: str =
     cond = [F.col(v).eqNullSafe(F.col(f"_tie_{v}")) for v in values]
     return (positioned.join(firsts, cond)
             .drop(*[f"_tie_{v}" for v in values]).drop("_row_pos"))
+
+
+def add_prior_max(df: DataFrame, order: list[Column], value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the greatest ``value`` over rows strictly before each row in ``order``.
+
+    Each range partition takes the running maximum of its own earlier rows; the
+    maxima of all earlier partitions come from a one-row-per-partition table.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_max", F.max(value).over(earlier))
+    part_max = ranged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_max.select("_pid", F.max("_pmax").over(before).alias("_off_max"))
+    out = local.join(F.broadcast(offsets), "_pid")
+    return (out.withColumn(name, F.greatest(F.col("_off_max"), F.col("_local_max")))
+            .drop("_pid", "_local_max", "_off_max"))
