@@ -82,3 +82,13 @@ def line_reason(fields: Column, schema: T.StructType) -> Column:
         reason = reason.when(field_is_bad(F.get(fields, i), f.dataType),
                              F.lit(f"BAD_VALUE:{f.name}"))
     return reason
+
+
+def value_reason(raw: dict[str, Column], schema: T.StructType,
+                 field_count_bad: Column | None = None) -> Column:
+    """Like :func:`line_reason`, for fields already split into named string columns."""
+    reason = F.when(field_count_bad if field_count_bad is not None else F.lit(False),
+                    F.lit("FIELD_COUNT"))
+    for f in schema.fields:
+        reason = reason.when(field_is_bad(raw[f.name], f.dataType), F.lit(f"BAD_VALUE:{f.name}"))
+    return reason
