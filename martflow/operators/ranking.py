@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from martflow.session import checkpoint_dir
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``; without a fixed count, adaptive execution may merge
+    neighbouring ranges, which keeps them in order."""
     if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def add_running_totals(df: DataFrame, order: list[Column], sums: dict[str, Column] | None = None,
@@ -31,7 +33,7 @@ def add_running_totals(df: DataFrame, order: list[Column], sums: dict[str, Colum
     """
     sums = sums or {}
     checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
+    ranged = (_range_partitioned(df, order, partitions)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     in_part = Window.partitionBy("_pid").orderBy(*order)
@@ -60,14 +62,17 @@ def add_rank(df: DataFrame, order: list[Column], values: list[str], name: str =
              dense: bool = False, partitions: int | None = None) -> DataFrame:
     """Add a global rank over ``order``: 1 + rows strictly before (or distinct values before).
 
-    ``values`` are the columns whose equality makes a tie.
+    ``values`` are the columns whose equality makes a tie.  A hash of each row
+    is appended to the ordering so that a heavily repeated value is spread over
+    several range partitions instead of filling one; ranks are unaffected.
     """
+    spread = order + [F.xxhash64(*[F.col(c) for c in df.columns])]
     if dense:
         distinct_values = df.select(*values).distinct()
         ranked = add_running_totals(distinct_values, order, position=name, partitions=partitions)
         return df.join(ranked, [df[v].eqNullSafe(ranked[v]) for v in values]).drop(
             *[ranked[v] for v in values])
-    positioned = add_running_totals(df, order, position="_row_pos", partitions=partitions)
+    positioned = add_running_totals(df, spread, position="_row_pos", partitions=partitions)
     firsts = positioned.groupBy(*[F.col(v).alias(f"_tie_{v}") for v in values]).agg(
         F.min("_row_pos").alias(name))
     cond = [F.col(v).eqNullSafe(F.col(f"_tie_{v}")) for v in values]
@@ -83,7 +88,7 @@ def add_prior_max(df: DataFrame, order: list[Column], value: str, name: str,
     maxima of all earlier partitions come from a one-row-per-partition table.
     """
     checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *order)
+    ranged = (_range_partitioned(df, order, partitions)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     earlier = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

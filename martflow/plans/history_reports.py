@@ -22,12 +22,13 @@ REPORTING_ZONE = "Asia/Kolkata"
 SERVICE_USER = "SVC_WAREHOUSE"
 
 
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` on zone-less timestamps (no time-zone shifts)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    return (_micros(end) - _micros(start)) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def classify_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +103,7 @@ def late_history_rows(spark: SparkSession, root: str, tolerance_hours: int = 1)
     """Statements whose start time lies over an hour before one recorded earlier."""
     history = read_table(spark, root, "statement_history").select("query_id", "start_time")
     with_prior = add_prior_max(history, [F.asc("query_id")], "start_time", "prior_max")
-    lateness = _micros(F.col("prior_max")) - _micros(F.col("start_time"))
+    lateness = micros_between(F.col("start_time"), F.col("prior_max"))
     late = with_prior.where(lateness > F.lit(tolerance_hours * 3600 * 1_000_000))
     return late.select("query_id", "start_time", "prior_max",
                        F.floor(lateness / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"))
