@@ -98,7 +98,15 @@ def _line_features(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("Territory"), F.lit("none")).alias("territory"),
         F.coalesce(F.col("SubCategoryID").cast("string"), F.lit("none")).alias("subcategory"),
         F.month("OrderDate").cast("string").alias("month"),
-        F.dayofweek("OrderDate").cast("string").alias("weekday"))
+        F.dayofweek("OrderDate").cast("string").alias("weekday"),
+        lead_bucket(F.datediff("DueDate", "OrderDate")).alias("lead_bucket"))
+
+
+def lead_bucket(days):
+    """Promised lead time as a category: lateness depends on it far from linearly."""
+    return (F.when(days < 0, F.lit("due_before_order"))
+            .when(days > 60, F.lit("over_60"))
+            .otherwise(days.cast("string")))
 
 
 def late_shipment_model(spark: SparkSession, root: str,
@@ -108,7 +116,7 @@ def late_shipment_model(spark: SparkSession, root: str,
     One row per split: rows, late share, area under ROC and accuracy at 0.5.
     """
     data = _line_features(spark, root).cache()
-    cats = ["territory", "subcategory", "month", "weekday"]
+    cats = ["territory", "subcategory", "month", "weekday", "lead_bucket"]
     nums = ["lead_days", "qty", "discount", "list_price", "make_flag", "vendor_count",
             "best_credit", "any_active", "no_customer"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats],
