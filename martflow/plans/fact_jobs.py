@@ -15,17 +15,25 @@ from martflow.operators.fact import allocate_per_order, product_vendor_dimension
 from martflow.operators.joins import broadcast_if_small
 from martflow.plans.inputs import fact_from_tables, fact_inputs
 from martflow.schemas import BUSINESS_NAMES
-from martflow.sources.tables import read_table
+from martflow.session import scratch_root
+from martflow.sources.tables import read_table, write_table
 
 # Date against which the validation jobs judge order dates.
 VALIDATION_TODAY = "2025-07-01"
 
 
-def build_sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The sales fact: SalesOrderDetailID and the 41 business columns."""
+def sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact as a lazy plan (for jobs that aggregate it further)."""
     return fact_from_tables(fact_inputs(spark, root))
 
 
+def build_sales_fact(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Build and write the sales fact (SalesOrderDetailID and the 41 business columns)."""
+    path = out_path or scratch_root(spark, "sales_fact")
+    write_table(sales_fact(spark, root), path)
+    return spark.read.parquet(path)
+
+
 def allocate_tax_freight(spark: SparkSession, root: str) -> DataFrame:
     """Each order's tax and freight split equally over its lines, with line and order totals."""
     lines = read_table(spark, root, "order_lines").withColumn(
@@ -86,7 +94,7 @@ def with_row_hash(fact: DataFrame) -> DataFrame:
 
 def row_signature_hash(spark: SparkSession, root: str) -> DataFrame:
     """Signature and integer hash of every fact row."""
-    fact = with_row_hash(build_sales_fact(spark, root))
+    fact = with_row_hash(sales_fact(spark, root))
     return fact.select("SalesOrderDetailID", "VendorID", "signature", "EDH_ROW_HASH_NBR")
 
 
@@ -167,7 +175,7 @@ def allocation_residuals(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_credit_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Sales value flowing through vendors of each credit rating, active and inactive."""
-    fact = build_sales_fact(spark, root)
+    fact = sales_fact(spark, root)
     return fact.groupBy("VendorCreditRating", "VendorActiveFlag").agg(
         F.countDistinct("VendorID").cast("bigint").alias("vendors"),
         F.count("*").cast("bigint").alias("fact_rows"),
@@ -176,7 +184,7 @@ def vendor_credit_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Each vendor's early, on-time, late and unknown fact rows, and mean days to ship."""
-    fact = build_sales_fact(spark, root)
+    fact = sales_fact(spark, root)
     status = F.col("ShipmentStatus")
     return fact.groupBy("VendorID").agg(
         F.max("VendorName").alias("VendorName"),
