@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import broadcast_if_small
+from martflow.operators.ranking import add_running_totals
 from martflow.plans.customer_reports import RFM_AS_OF
 from martflow.plans.sales_reports import category_reach, revenue_lines
 from martflow.sources.tables import read_table
@@ -145,29 +146,40 @@ def late_shipment_model(spark: SparkSession, root: str,
         rows, "split string, rows bigint, late_share double, auc double, accuracy double")
 
 
+def dense_ids(keys: DataFrame, key: str, name: str) -> DataFrame:
+    """Integer ids 0..n-1 for distinct ``key`` values, assigned without collecting them."""
+    ranked = add_running_totals(keys, [F.asc(key)], position="_pos")
+    return ranked.select(key, (F.col("_pos") - 1).cast("int").alias(name))
+
+
 def product_recommendations(spark: SparkSession, root: str, per_customer: int = 10) -> DataFrame:
     """Up to ``per_customer`` products per customer that it has not bought, ranked by ALS score."""
     lines = read_table(spark, root, "order_lines").where(
         F.col("CustomerID").isNotNull() & F.col("ProductID").isNotNull())
     counts = lines.groupBy("CustomerID", "ProductID").agg(F.count("*").cast("float").alias("n"))
-    users = StringIndexer(inputCol="CustomerID", outputCol="_u").fit(counts)
-    items = StringIndexer(inputCol="ProductID", outputCol="_i").fit(counts)
-    indexed = items.transform(users.transform(counts)).select(
-        "CustomerID", "ProductID", F.col("_u").cast("int").alias("_u"),
-        F.col("_i").cast("int").alias("_i"), "n").cache()
+    user_ids = dense_ids(counts.select("CustomerID").distinct(), "CustomerID", "_u")
+    item_ids = dense_ids(counts.select("ProductID").distinct(), "ProductID", "_i")
+    indexed = (counts.join(user_ids, "CustomerID").join(broadcast_if_small(item_ids), "ProductID")
+               .select("CustomerID", "ProductID", "_u", "_i", "n").cache())
     als = ALS(userCol="_u", itemCol="_i", ratingCol="n", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=10.0, seed=7, coldStartStrategy="drop")
     model = als.fit(indexed)
     bought = indexed.select("_u", "_i")
-    extra = indexed.groupBy("_u").count().agg(F.max("count")).first()[0] or 0
-    recs = (model.recommendForAllUsers(per_customer + int(extra))
-            .select("_u", F.explode("recommendations").alias("_r"))
+    # A customer who bought at most `light_limit` products still has `per_customer`
+    # unbought products among its top per_customer + light_limit; the few heavier
+    # buyers (house accounts) are scored against every product.  Both are exact.
+    light_limit = 2 * per_customer
+    per_user = bought.groupBy("_u").agg(F.count("*").alias("_bought"))
+    light = per_user.where(F.col("_bought") <= light_limit).select("_u")
+    heavy = per_user.where(F.col("_bought") > light_limit).select("_u")
+    n_items = indexed.select("_i").distinct().count()
+    candidates = (model.recommendForUserSubset(light, per_customer + light_limit)
+                  .unionByName(model.recommendForUserSubset(heavy, n_items)))
+    recs = (candidates.select("_u", F.explode("recommendations").alias("_r"))
             .select("_u", F.col("_r._i").alias("_i"), F.col("_r.rating").alias("score"))
             .join(bought, ["_u", "_i"], "left_anti"))
     ranked = recs.withColumn("rank", F.row_number().over(
         Window.partitionBy("_u").orderBy(F.desc("score"), F.asc("_i"))))
-    user_ids = indexed.select("_u", "CustomerID").distinct()
-    item_ids = indexed.select("_i", "ProductID").distinct()
     out = (ranked.where(F.col("rank") <= per_customer)
            .join(user_ids, "_u").join(broadcast_if_small(item_ids), "_i")
            .select("CustomerID", "ProductID", F.col("rank").cast("bigint"),
