@@ -11,13 +11,13 @@ def plan_text(df) -> str:
 
 
 def test_fact_plan_has_no_python_or_cartesian(spark):
-    plan = plan_text(fact_jobs.build_sales_fact(spark, data_dir("sf0.001")))
+    plan = plan_text(fact_jobs.sales_fact(spark, data_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
 
 def test_fact_scan_reads_only_needed_columns(spark):
-    plan = plan_text(fact_jobs.build_sales_fact(spark, data_dir("sf0.001")))
+    plan = plan_text(fact_jobs.sales_fact(spark, data_dir("sf0.001")))
     lines_scan = [line for line in plan.splitlines()
                   if "FileScan parquet" in line and "order_lines" in line]
     assert lines_scan, plan
