@@ -9,6 +9,7 @@ overwrites its table in full.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,21 +102,30 @@ def import_staging_tables(spark: SparkSession, landing_lines: DataFrame,
                          F.count_if(F.col("_reason").isNotNull()).alias("bad"))
         checks = one if checks is None else checks.unionByName(one)
     verdicts = {r["table_name"]: (r["n"], r["bad"]) for r in checks.collect()} if checks else {}
-    report = []
+    report = {}
+    accepted = []
     for table in tables:
         if table not in winner_rows:
-            report.append((table, None, None, "MISSING"))
+            report[table] = (table, None, None, "MISSING")
             continue
         n, bad = verdicts.get(table, (0, 0))
         if bad:
-            report.append((table, winner_rows[table], None, "REJECTED"))
+            report[table] = (table, winner_rows[table], None, "REJECTED")
             continue
+        accepted.append(table)
+        report[table] = (table, winner_rows[table], int(n), "LOADED")
+
+    def overwrite(table: str) -> None:
         schema = staging_schema(table)
         typed = parse_lines(lines.where(F.col("table_name") == table), table).select(
             *[f.name for f in schema.fields])
         write_table(typed, staging_path(staging_root, table))
-        report.append((table, winner_rows[table], int(n), "LOADED"))
-    return spark.createDataFrame(report, STAGING_REPORT_DDL)
+
+    # The accepted tables are independent jobs; submitting them together lets
+    # the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(accepted))) as pool:
+        list(pool.map(overwrite, accepted))
+    return spark.createDataFrame([report[t] for t in tables], STAGING_REPORT_DDL)
 
 
 def quarantine_lines(landing_lines: DataFrame) -> DataFrame:
