@@ -9,9 +9,10 @@ product-vendor bridge and vendors) is joined first: it is dimension-sized,
 so the fact-sized order lines meet only two joins (customer and
 product-vendor), each a broadcast when the side is proven small and a shuffle
 join otherwise.  Tax and freight are split equally over an order's fact rows;
-the order-level numbers come from a pre-aggregate keyed by (order, tax,
-freight) that Spark combines map-side, joined back on the order id.  That
-keeps one hot order from landing whole in one window task.
+the order-level numbers (row count and SubTotal) come from the order lines and
+two small multiplicity tables, aggregated per order with map-side combining,
+and are joined back on the order id.  So the fact-sized joins run once, and
+one hot order never lands whole in one window task.
 """
 
 from __future__ import annotations
@@ -76,26 +77,8 @@ def allocate_per_order(rows: DataFrame, order_col: str, tax_col: str, freight_co
               .agg(F.count(counted).alias("_c"),
                    F.count(value_col).alias("_cv"),
                    F.sum(value_col).alias("_s")))
-    per_order = Window.partitionBy(order_col)
-    groups = groups.withColumn("_n", F.sum("_c").over(per_order))
-    tax_share = money.equal_share(F.col(tax_col), F.col("_n"))
-    freight_share = money.equal_share(F.col(freight_col), F.col("_n"))
-    # Casts keep every intermediate within 38 digits so Spark never trims the scale below 8.
-    shares_of_group = (F.col("_cv").cast("decimal(11,0)")
-                       * (tax_share + freight_share).cast("decimal(26,8)")).cast("decimal(30,8)")
-    part = F.when(tax_share.isNotNull() & freight_share.isNotNull() & (F.col("_cv") > 0),
-                  (F.col("_s").cast(money.LINE_VALUE_TYPE) + shares_of_group)
-                  .cast(money.EXTENDED_TYPE))
-    orders = (groups.groupBy(order_col)
-              .agg(F.max("_n").alias("_n"),
-                   F.sum(part).alias("_subtotal8")))
-    out = rows.join(orders, order_col)
-    tax8 = money.equal_share(F.col(tax_col), F.col("_n"))
-    freight8 = money.equal_share(F.col(freight_col), F.col("_n"))
-    return (out.withColumn("_tax8", tax8)
-            .withColumn("_freight8", freight8)
-            .withColumn("_ext8", money.extended_amount(F.col(value_col), F.col("_tax8"),
-                                                       F.col("_freight8"))))
+    totals = _totals_from_groups(groups, order_col, tax_col, freight_col)
+    return with_shares(rows, totals, order_col, tax_col, freight_col, value_col)
 
 
 def derive_fact_columns(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -121,6 +104,66 @@ def derive_fact_columns(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     return out.select(F.col("SalesOrderDetailID").cast("bigint"), *typed, *carry)
 
 
+def order_totals(lines: DataFrame, customers: DataFrame, product_vendor: DataFrame) -> DataFrame:
+    """Per order: its fact-row count ``_n`` and the sum of its rows' ExtendedAmount ``_subtotal8``.
+
+    Computed from the order lines and two multiplicity tables (fact rows per
+    customer id and per product id), so the fact-sized joins run only once, in
+    :func:`join_fact_rows`.  A line yields customer-count x product-count fact
+    rows, all with the line's value, tax and freight.
+    """
+    per_product = product_vendor.groupBy("ProductId").agg(F.count("*").alias("_pm"))
+    per_customer = customers.groupBy(F.col("CustomerID").alias("CustomerId")).agg(
+        F.count("*").alias("_cm"))
+    value = money.order_value("OrderQty", "UnitPrice", "UnitPriceDiscount")
+    l = lines.select(F.col("SalesOrderID").alias("OrderId"), F.col("CustomerID").alias("CustomerId"),
+                     F.col("ProductID").alias("ProductId"), "TaxAmt", "Freight",
+                     value.alias("_value"))
+    fan = F.col("_pm").cast("decimal(20,0)")
+    by_customer = (l.join(broadcast_if_small(per_product), "ProductId")
+                   .groupBy("OrderId", "CustomerId", "TaxAmt", "Freight")
+                   .agg(F.sum("_pm").alias("_k"),
+                        F.sum(F.when(F.col("_value").isNotNull(), F.col("_pm"))).alias("_kv"),
+                        F.sum(fan * F.col("_value")).cast("decimal(38,4)").alias("_ks")))
+    cm = F.col("_cm")
+    groups = (by_customer.join(per_customer, "CustomerId")
+              .groupBy("OrderId", "TaxAmt", "Freight")
+              .agg(F.sum(F.col("_k") * cm).alias("_c"),
+                   F.sum(F.col("_kv") * cm).alias("_cv"),
+                   F.sum(F.col("_ks") * cm.cast("decimal(20,0)")).cast("decimal(38,4)").alias("_s")))
+    return _totals_from_groups(groups, "OrderId", "TaxAmt", "Freight")
+
+
+def _totals_from_groups(groups: DataFrame, order_col: str, tax_col: str,
+                        freight_col: str) -> DataFrame:
+    """Order totals from groups of equal (order, tax, freight) with row count ``_c``,
+    rows with a value ``_cv`` and value sum ``_s``."""
+    per_order = Window.partitionBy(order_col)
+    groups = groups.withColumn("_n", F.sum("_c").over(per_order))
+    tax_share = money.equal_share(F.col(tax_col), F.col("_n"))
+    freight_share = money.equal_share(F.col(freight_col), F.col("_n"))
+    # Casts keep every intermediate within 38 digits so Spark never trims the scale below 8.
+    shares_of_group = (F.col("_cv").cast("decimal(11,0)")
+                       * (tax_share + freight_share).cast("decimal(26,8)")).cast("decimal(30,8)")
+    part = F.when(tax_share.isNotNull() & freight_share.isNotNull() & (F.col("_cv") > 0),
+                  (F.col("_s").cast(money.LINE_VALUE_TYPE) + shares_of_group)
+                  .cast(money.EXTENDED_TYPE))
+    return (groups.groupBy(order_col)
+            .agg(F.max("_n").alias("_n"), F.sum(part).alias("_subtotal8")))
+
+
+def with_shares(rows: DataFrame, totals: DataFrame, order_col: str, tax_col: str,
+                freight_col: str, value_col: str) -> DataFrame:
+    """Join order totals back and add each row's tax and freight share and extended amount."""
+    out = rows.join(totals, order_col)
+    tax8 = money.equal_share(F.col(tax_col), F.col("_n"))
+    freight8 = money.equal_share(F.col(freight_col), F.col("_n"))
+    return (out.withColumn("_tax8", tax8)
+            .withColumn("_freight8", freight8)
+            .withColumn("_ext8", money.extended_amount(F.col(value_col), F.col("_tax8"),
+                                                       F.col("_freight8"))))
+
+
 def build_sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame,
                      subcategories: DataFrame, categories: DataFrame,
                      vendor_product: DataFrame, vendors: DataFrame,
@@ -130,8 +173,8 @@ def build_sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame
     rows = join_fact_rows(lines, customers, pv)
     rows = rows.withColumn("_value", money.order_value("OrderQty", "UnitPrice",
                                                        "UnitPriceDiscount"))
-    rows = allocate_per_order(rows, "OrderId", "TaxAmt", "Freight", "_value",
-                              count_col="ProductId")
+    totals = order_totals(lines, customers, pv)
+    rows = with_shares(rows, totals, "OrderId", "TaxAmt", "Freight", "_value")
     return derive_fact_columns(rows, carry)
 
 
