@@ -52,3 +52,8 @@ def append_audit(audit_path: str, rows: DataFrame) -> int:
     obs = Observation("audit_append")
     fresh.observe(obs, F.count(F.lit(1)).alias("added")).write.mode("append").parquet(audit_path)
     return int(obs.get.get("added", 0))
+
+
+def newest_first(audit_log: DataFrame) -> DataFrame:
+    """The audit log ordered for reading: newest start time first, then by batch id."""
+    return audit_log.orderBy(F.desc_nulls_last("Start_Time"), F.asc("Batch_ID"))

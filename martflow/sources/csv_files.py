@@ -76,7 +76,7 @@ def import_folder(spark: SparkSession, folder: str, staging_root: str) -> DataFr
         if stats["bad"]:
             report.append((table, path, None, "REJECTED"))
             continue
-        write_table(typed.drop("_reason", "_file"), staging_path(staging_root, table))
+        write_table(typed.drop("_reason", "_file"), staging_path(staging_root, table), mode="overwrite")
         report.append((table, path, int(stats["n"]), "LOADED"))
     return spark.createDataFrame(report, STAGING_REPORT_DDL)
 

@@ -40,7 +40,8 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 def create_staging_tables(spark: SparkSession, staging_root: str) -> None:
     """Create every staging table empty, with its declared schema."""
     for table in STAGING_TABLES:
-        write_table(empty_table(spark, staging_schema(table)), staging_path(staging_root, table))
+        write_table(empty_table(spark, staging_schema(table)), staging_path(staging_root, table),
+                    mode="overwrite")
 
 
 def read_staging(spark: SparkSession, staging_root: str, table: str) -> DataFrame:
@@ -78,7 +79,7 @@ def load_table_from_landing(spark: SparkSession, landing_lines: DataFrame, table
     if staging_root is None:
         return typed, "LOADED", path, stats["n"]
     target = staging_path(staging_root, table)
-    write_table(typed, target)
+    write_table(typed, target, mode="overwrite")
     return spark.read.schema(schema).parquet(target), "LOADED", path, stats["n"]
 
 
@@ -119,7 +120,7 @@ def import_staging_tables(spark: SparkSession, landing_lines: DataFrame,
         schema = staging_schema(table)
         typed = parse_lines(lines.where(F.col("table_name") == table), table).select(
             *[f.name for f in schema.fields])
-        write_table(typed, staging_path(staging_root, table))
+        write_table(typed, staging_path(staging_root, table), mode="overwrite")
 
     # The accepted tables are independent jobs; submitting them together lets
     # the scheduler run them side by side.

@@ -2,7 +2,8 @@
 
 A table lives at ``<root>/<name>.parquet``.  Writers never overwrite a path
 that the same plan reads: a job that replaces a table writes a new folder and
-returns its location.
+returns its location.  Writes refuse to replace an existing table unless the
+caller asks for it (a staging reload replaces its table by design).
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ def empty_table(spark: SparkSession, ddl: str | T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet at ``path``; by default refuse to replace an existing table."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
