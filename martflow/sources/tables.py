@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -51,3 +52,20 @@ def read_or_empty(spark: SparkSession, path: str, ddl: str | T.StructType) -> Da
         schema = T._parse_datatype_string(ddl) if isinstance(ddl, str) else ddl
         return spark.read.schema(schema).parquet(path)
     return empty_table(spark, ddl)
+
+
+def insert_select(df: DataFrame, path: str, ddl: str | T.StructType) -> str:
+    """Append ``df`` to the table at ``path`` with the table's declared schema.
+
+    Columns are bound by name (case-insensitively); table columns the result
+    lacks are filled with NULL, and values are cast to the declared types, so
+    decimals are rounded half away from zero to the column's scale.
+    """
+    schema = T._parse_datatype_string(ddl) if isinstance(ddl, str) else ddl
+    present = {c.lower(): c for c in df.columns}
+    cols = []
+    for field in schema.fields:
+        source = present.get(field.name.lower())
+        value = df[source] if source else F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return write_table(df.select(*cols), path, mode="append")
