@@ -43,7 +43,7 @@ SQL_NAMES = sorted(n for n in (os.path.basename(p)[:-4]
 
 @pytest.mark.parametrize("name", SQL_NAMES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_duckdb_statement(spark, name, scale):
     root = data_dir(scale)
     got = job(name)(spark, root)
     expected = duck(root).execute(load_sql(name)).fetchall()
