@@ -58,6 +58,7 @@ def category_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subcategory_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (ProductID, SubCategoryName) pairs reachable through products."""
     prods = read_table(spark, root, "products").select("ProductID", "SubCategoryID")
     subs = read_table(spark, root, "product_subcategories").select("SubCategoryID",
                                                                   "SubCategoryName")
