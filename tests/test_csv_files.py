@@ -52,3 +52,18 @@ def test_stream_new_files_takes_data_csv_only(spark, tmp_dir):
                                      os.path.join(tmp_dir, "ckpt"))
     assert {r.file_name for r in out.collect()} == {"customers.csv"}
     assert all("\r" not in r.line for r in out.collect())
+
+
+def test_newest_file_wins_per_base_name(spark, tmp_dir):
+    base = os.path.join(tmp_dir, "up")
+    layout = {"Data/a/orders.csv": 100, "Data/b/orders.csv": 200, "data/c/orders.csv": 300,
+              "Data/b/products.CSV": 50, "Data/b/notes.txt": 400}
+    for rel, mtime in layout.items():
+        path = os.path.join(base, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("h\n")
+        os.utime(path, (1_700_000_000 + mtime, 1_700_000_000 + mtime))
+    got = {r.base_name: r.file_path.split("/up/", 1)[1]
+           for r in csv_files.newest_files(spark, base).collect()}
+    assert got == {"orders.csv": "Data/b/orders.csv", "products.CSV": "Data/b/products.CSV"}
