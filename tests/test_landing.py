@@ -110,3 +110,33 @@ def test_file_filter_rule(spark):
         expected = "Data" in r.file_path and r.file_path.lower().endswith(".csv")
         assert r.wanted == expected
         assert r.file_name == r.file_path.rsplit("/", 1)[-1]
+
+
+def test_file_versions_and_winners_match_python_reading(spark):
+    root = data_dir("sf0.01")
+    rows = spark.read.parquet(f"{root}/landing_lines.parquet").collect()
+    versions: dict[str, dict] = {}
+    for r in rows:
+        versions.setdefault(r.file_path, {}).setdefault(r.modified_at, []).append(r)
+    got = {r.file_path: r for r in landing_reports.landing_file_versions(spark, root).collect()}
+    assert set(got) == set(versions)
+    for path, by_time in versions.items():
+        last = max(by_time)
+        r = got[path]
+        assert (r.versions, r.first_modified, r.last_modified, r.last_lines, r.rewritten) == (
+            len(by_time), min(by_time), last, len(by_time[last]), len(by_time) > 1)
+
+    winners: dict[str, tuple] = {}
+    for path, by_time in versions.items():
+        if "Data" in path and path.lower().endswith(".csv"):
+            name = path.rsplit("/", 1)[-1]
+            candidate = (max(by_time), path)
+            winners[name] = max(winners.get(name, candidate), candidate)
+    want = set()
+    for name, (when, path) in winners.items():
+        for r in versions[path][when]:
+            line = r.line.rstrip("\r")
+            if r.line_no > 1 and line:
+                want.add((name, path, when, r.line_no, line))
+    got_lines = {tuple(r) for r in landing_reports.reload_modified_files(spark, root).collect()}
+    assert got_lines == want
