@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.bpe import token_digests, tokenizer_definition
+from martflow.llm.embedding_dedup import embedding_components
 from martflow.llm.jaccard_join import jaccard_components
 from martflow.llm.line_dedup import drop_boilerplate_lines
 from martflow.llm.mixing import mix_sources
 from martflow.llm.quality import quality_report
 from martflow.llm.sharding import shard_documents
+from martflow.llm.substring_dedup import remove_repeated_strings
 from martflow.llm.texts import count_words
 from martflow.llm.token_files import read_token_files, write_token_files
 from martflow.session import scratch_root
@@ -56,3 +58,13 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to."""
     return jaccard_components(_table(spark, root, "documents"), k=3, percent=90)
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document once strings of 100 bytes that occurred earlier are removed."""
+    return remove_repeated_strings(_table(spark, root, "documents"), length=100)
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-identical embeddings that each vector belongs to."""
+    return embedding_components(_table(spark, root, "embeddings"), min_cosine=0.98)
