@@ -3,13 +3,14 @@
 Every 100-byte window is ranked by growing parts of itself, and only windows
 whose rank is shared go on to the next round:
 
-1. by its least 32-byte string (as hashed).  Neighbouring windows share theirs, so a run of
+1. by its least 24-byte string (as hashed).  Neighbouring windows share theirs, so a run of
    them is one row, and most runs are unique already;
 2. by the run's whole span.  A run whose span occurred earlier is removed at once;
 3. by the full window, for runs that share their first rank but not their span.
 
 Ranks are 64-bit hashes, and each round keeps the ranks of the rounds before it,
-so that strings are told apart by 128 bits.
+so that strings are told apart by 128 bits.  The texts are shuffled once: the third round
+and the final cut read the same exchange.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.hashing import prefix_sums, range_hashes, window_hashes
 from martflow.session import checkpoint_dir
 
-GRAM = 32
+GRAM = 24
+#: Spans per task in the third round; a rank with more of them is compared in parts, then across parts.
+TASK_SPANS = 5000
 
 
 def least_grams(grams: np.ndarray, width: int) -> np.ndarray:
@@ -58,43 +61,79 @@ def window_runs(text: str | None, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
+    """Runs of all texts; ``place`` holds the start and, in the low 32 bits, twice the span's length plus the flag."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 some = batch.iloc[at:at + 200]
                 found = [window_runs(text, length) for text in some["text"]]
-                columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-                ids = np.repeat(some["doc_id"].to_numpy(), [len(f[0]) for f in found])
-                yield pd.DataFrame(dict(zip(["rank", "span", "start", "length", "twice"], columns, strict=True))
-                                   | {"doc_id": ids})
+                ranks, spans, starts, lengths, twice = [np.concatenate(c) for c in zip(*found, strict=True)]
+                yield pd.DataFrame({"rank": ranks, "span": spans, "place": starts << 32 | lengths << 1 | twice,
+                                    "doc_id": np.repeat(some["doc_id"].to_numpy(), [len(f[0]) for f in found])})
+
+    return docs.mapInPandas(run, "rank bigint, span bigint, place bigint, doc_id bigint")
+
+
+def _start(place: Column) -> Column:
+    return F.shiftright(place, 32)
+
 
-    return docs.mapInPandas(run, "rank bigint, span bigint, start int, length int, twice boolean, doc_id bigint")
+def _length(place: Column) -> Column:
+    return F.shiftright(place.bitwiseAND(F.lit((1 << 32) - 1)), 1)
 
 
-def _windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The windows of some runs, each with its run's rank and its own full hash."""
-    wanted = runs.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "length", "rank")).alias("runs"))
+def _rows(structs: np.ndarray) -> np.ndarray:
+    """An array of structs of numbers, as pandas hands it over, as a table."""
+    return np.array([tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in structs], np.int64)
+
+
+def _contexts(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The bytes of some runs' spans."""
+    wanted = runs.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("start", "length", "rank", "part", "parts")).alias("runs"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                sums = prefix_sums(np.frombuffer(text.encode(), np.uint8))
-                start, span, rank = np.array([tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in own], np.int64).T
-                count = span - length + 1
-                at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                yield pd.DataFrame({"rank": np.repeat(rank, count), "full": range_hashes(sums, at, at + length).view(np.int64),
-                                    "doc_id": doc_id, "start": at})
+                data = text.encode()
+                start, length, rank, part, parts = _rows(own).T
+                yield pd.DataFrame({"rank": rank, "part": part, "parts": parts, "doc_id": doc_id, "start": start,
+                                    "bytes": [data[a:a + n] for a, n in zip(start, length, strict=True)]})
 
-    return (docs.join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "runs")
-            .mapInPandas(run, "rank bigint, full bigint, doc_id bigint, start int"))
+    return (texts.join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "runs")
+            .mapInPandas(run, "rank bigint, part int, parts int, doc_id bigint, start bigint, bytes binary"))
 
 
-def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose keys occur earlier, by document id and start."""
-    firsts = (rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
-              .agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count("*").alias("_n")).where("_n > 1"))
-    same = [F.col(k) == F.col(f"_{k}") for k in keys]
-    return rows.join(firsts, same).where(F.struct("doc_id", "start") > F.col("_first"))
+def repeated_windows(spans: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Compare all windows of some spans (rank, parts, doc_id, start, bytes).
+
+    Returns strings whose windows all occur earlier among the spans (``full`` is null), and for
+    ranks in several parts also each window that does not, to be compared across parts.
+    """
+    sizes = spans["bytes"].map(len).to_numpy()
+    sums = prefix_sums(np.frombuffer(b"".join(spans["bytes"]), np.uint8))
+    count = sizes - length + 1
+    row = np.repeat(np.arange(len(spans)), count)
+    inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(sizes) - sizes, count) + inner
+    full = range_hashes(sums, at, at + length).view(np.int64)
+    rank, doc, start = spans["rank"].to_numpy()[row], spans["doc_id"].to_numpy()[row], spans["start"].to_numpy()[row] + inner
+    order = np.lexsort((start, doc, full, rank))
+    again = np.zeros(len(row), bool)
+    again[order[1:]] = ((full[order[1:]] == full[order[:-1]]) & (rank[order[1:]] == rank[order[:-1]])
+                        & ((doc[order[1:]] != doc[order[:-1]]) | (start[order[1:]] != start[order[:-1]])))
+    hits = np.flatnonzero(again)
+    fresh = np.diff(hits, prepend=-2) != 1
+    fresh |= np.diff(row[hits], prepend=-1) != 0
+    first, last = hits[fresh], hits[np.append(np.flatnonzero(fresh)[1:], len(hits)) - 1] if len(hits) else hits
+    rest = np.flatnonzero(~again & (spans["parts"].to_numpy()[row] > 1))
+    return pd.DataFrame({
+        "doc_id": np.concatenate([doc[first], doc[rest]]), "start": np.concatenate([start[first], start[rest]]),
+        "length": np.concatenate([start[last] - start[first] + length, np.full(len(rest), length)]),
+        "rank": np.concatenate([rank[first], rank[rest]]),
+        "full": pd.array(np.concatenate([full[first], full[rest]]), "Int64").copy()}).assign(
+            full=lambda f: f["full"].where(np.arange(len(f)) >= len(first)))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
@@ -105,22 +144,39 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     covers it also starts earlier: in a document of a smaller id, or before it
     in the same one.  Strings are judged on the input, overlaps included.
     ``n_spans`` counts the runs of removed bytes.  Null texts count as empty;
-    texts shorter than ``length`` stay whole; rows of one id are one document.
+    texts shorter than ``length`` stay whole; rows of one id are one document,
+    and rows without an id stay whole.
     """
     checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    every = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = every.where("doc_id IS NOT NULL")
+    twice = F.col("place").bitwiseAND(F.lit(1))
     shared = (_runs(texts, length).groupBy(F.col("rank").alias("_rank")).agg(
-        F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 OR twice").select("_rank"))
+        F.count("*").alias("n"), F.max(twice).alias("twice")).where("n > 1 OR twice = 1").select("_rank"))
     runs = _runs(texts, length).join(shared, F.col("rank") == F.col("_rank"), "left_semi").checkpoint()
 
-    spans = runs.groupBy("rank", "span", "length").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.max("twice").alias("twice"))
-    mixed = spans.groupBy(F.col("rank").alias("_rank")).agg(F.count("*").alias("n"), F.max("twice").alias("t")).where("n > 1 OR t")
-    open_runs = spans.join(mixed, F.col("rank") == F.col("_rank"), "left_semi").select(
-        "rank", "length", "first.doc_id", "first.start")
-    windows = _windows(texts, open_runs, length).checkpoint()
-    removed = (_later(runs, ["rank", "span", "length"]).select("doc_id", "start", "length")
-               .union(_later(windows, ["rank", "full"]).select("doc_id", "start", F.lit(length))))
+    spans = runs.groupBy("rank", "span").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).checkpoint()
+    repeats = spans.where("n > 1").select(F.col("rank").alias("_rank"), F.col("span").alias("_span"), "first")
+    whole = (runs.join(repeats, (F.col("rank") == F.col("_rank")) & (F.col("span") == F.col("_span")))
+             .where(F.struct("doc_id", "place") > F.col("first"))
+             .select("doc_id", _start(F.col("place")).alias("start"), _length(F.col("place")).alias("length")).checkpoint())
+
+    kinds = (spans.groupBy(F.col("rank").alias("_rank"))
+             .agg(F.count("*").alias("n_spans"), F.max(F.col("first.place").bitwiseAND(F.lit(1))).alias("twice"))
+             .where("n_spans > 1 OR twice = 1"))
+    parts = F.ceil(F.col("n_spans") / TASK_SPANS).cast("int")
+    mixed = spans.join(kinds, F.col("rank") == F.col("_rank")).select(
+        "rank", "first.doc_id", _start(F.col("first.place")).alias("start"), _length(F.col("first.place")).alias("length"),
+        F.pmod(F.col("span"), parts).cast("int").alias("part"), parts.alias("parts")).checkpoint()
+    groups = max(1, mixed.count() // TASK_SPANS)
+    compared = (_contexts(texts, mixed).groupBy(F.pmod(F.xxhash64("rank", "part"), F.lit(groups)).alias("_group"))
+                .applyInPandas(lambda group: repeated_windows(group, length),
+                               "doc_id bigint, start bigint, length bigint, rank bigint, full bigint"))
+    window = Window.partitionBy("rank", "full", F.when(F.col("full").isNull(), F.col("doc_id")))
+    later = (compared.withColumn("first", F.min(F.struct("doc_id", "start")).over(window))
+             .where(F.col("full").isNull() | (F.struct("doc_id", "start") > F.col("first"))))
+    removed = whole.union(later.select("doc_id", "start", "length"))
     cuts = removed.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "length")).alias("cuts"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,14 +186,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
                 data = np.frombuffer(text.encode(), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int32)
                 if own is not None and len(own):
-                    start, span = np.array([tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in own]).T
+                    start, span = _rows(own).T
                     np.add.at(depth, start, 1)
                     np.add.at(depth, start + span, -1)
                 gone = np.cumsum(depth)[:-1] > 0
-                kept = data[~gone].tobytes()
                 out.append((doc_id, len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
-                            hashlib.sha256(kept).hexdigest()))
+                            hashlib.sha256(data[~gone].tobytes()).hexdigest()))
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return (texts.join(cuts.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "cuts")
-            .mapInPandas(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
+    known = texts.join(cuts.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "cuts")
+    nameless = every.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(known.schema["cuts"].dataType))
+    return known.union(nameless).mapInPandas(
+        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
