@@ -9,8 +9,8 @@ whose rank is shared go on to the next round:
 3. by the full window, for runs that share their first rank but not their span.
 
 Ranks are 64-bit hashes, and each round keeps the ranks of the rounds before it,
-so that strings are told apart by 128 bits.  The texts are shuffled once: the third round
-and the final cut read the same exchange.
+so that strings are told apart by 128 bits.  Windows travel as bytes of their spans, which
+is far less than a hash for each.
 """
 
 from __future__ import annotations
@@ -95,14 +95,18 @@ def _contexts(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                data = text.encode()
-                start, length, rank, part, parts = _rows(own).T
-                yield pd.DataFrame({"rank": rank, "part": part, "parts": parts, "doc_id": doc_id, "start": start,
-                                    "bytes": [data[a:a + n] for a, n in zip(start, length, strict=True)]})
+            for at in range(0, len(batch), 200):
+                some = batch.iloc[at:at + 200]
+                own = [_rows(runs) for runs in some["runs"]]
+                start, size, rank, part, parts = np.concatenate(own).T
+                texts = np.repeat(np.array([text.encode() for text in some["text"]], object), [len(r) for r in own])
+                yield pd.DataFrame({
+                    "rank": rank, "part": part, "parts": parts, "start": start,
+                    "doc_id": np.repeat(some["doc_id"].to_numpy(), [len(r) for r in own]),
+                    "bytes": [text[a:b] for text, a, b in zip(texts, start, start + size, strict=True)]})
 
     return (texts.join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "runs")
-            .mapInPandas(run, "rank bigint, part int, parts int, doc_id bigint, start bigint, bytes binary"))
+            .mapInPandas(run, "rank bigint, part int, parts int, start bigint, doc_id bigint, bytes binary"))
 
 
 def repeated_windows(spans: pd.DataFrame, length: int) -> pd.DataFrame:
