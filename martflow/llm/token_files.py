@@ -26,7 +26,7 @@ from martflow.llm import simple8b
 #: A segment is closed once it holds this many ids.
 SEGMENT_IDS = 1_000_000
 #: Words remembered per worker; the memory starts afresh when it is full.
-MEMORY = 400_000
+MEMORY = 1_500_000
 CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
 SEGMENT = "part int, segment int, doc_ids array<bigint>, lengths array<bigint>, packed binary"
 
@@ -41,17 +41,17 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; words not met before are encoded together, once."""
         cut = [CHUNK.findall(text) for text in texts]
         if len(self.known) > MEMORY:
             self.known.clear()
         fresh = list(set(chain.from_iterable(cut)).difference(self.known))
         for word, found in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False), strict=True):
-            self.known[word] = found.ids
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in cut]
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
 
 
 @lru_cache(maxsize=2)
@@ -82,8 +82,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
             for start in range(0, len(batch), 500):
                 some = batch.iloc[start:start + 500]
                 for doc_id, found in zip(some["doc_id"], tokenizer.encode([t or "" for t in some["text"]]), strict=True):
-                    found.append(end_id)
-                    ids.append(np.array(found, np.uint32))
+                    ids.append(np.append(found, np.uint32(end_id)))
                     doc_ids.append(doc_id)
                 if sum(map(len, ids)) >= SEGMENT_IDS:
                     yield close()
