@@ -25,7 +25,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 EMPTY = 1 << 62
 PLACE = (1 << 31) - 1
 #: Pieces remembered per worker; the memory starts afresh when it is full.
-MEMORY = 400_000
+MEMORY = 1_000_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -48,7 +48,7 @@ class ByteBpe:
         byte_of = {c: b for b, c in letters.items()}
         self.first = [vocab[letters[b]] for b in range(256)]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
-        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in reversed(list(enumerate(pairs)))}
+        self.ranks = {vocab[a] << 32 | vocab[b]: rank for rank, (a, b) in reversed(list(enumerate(pairs)))}
         self.merged = [vocab[a + b] for a, b in pairs]
         self.bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in tokenizer.get("added_tokens", [])}
@@ -62,7 +62,7 @@ class ByteBpe:
         width = 1 << max(0, (n - 2).bit_length())
         tree = [EMPTY] * (2 * width)
         for i in range(n - 1):
-            rank = ranks.get((ids[i], ids[i + 1]))
+            rank = ranks.get(ids[i] << 32 | ids[i + 1])
             if rank is not None:
                 tree[width + i] = rank << 31 | i
         for node in range(width - 1, 0, -1):
@@ -70,7 +70,7 @@ class ByteBpe:
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
 
         def put(left: int, right: int) -> None:
-            rank = ranks.get((ids[left], ids[right])) if right < n else None
+            rank = ranks.get(ids[left] << 32 | ids[right]) if right < n else None
             node = width + left
             tree[node] = EMPTY if rank is None else rank << 31 | left
             while node > 1:
