@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import broadcast_if_small
 from martflow.operators.merge import merge_insert_only
 from martflow.operators.ranking import add_running_totals
 from martflow.schemas import AUDIT_DDL
@@ -26,7 +25,7 @@ AUDIT_COLUMNS = ["Batch_ID", "SP_Name", "Status", "Start_Time", "End_Time", "Des
 def audit_rows(history: DataFrame, procedures: DataFrame, now: dt.datetime | str,
                history_key: str = "role_name", procedure_key: str = "procedure_owner") -> DataFrame:
     """The audit rows of one run at ``now``."""
-    procs = broadcast_if_small(procedures.select("procedure_name", "procedure_owner",
+    procs = (procedures.select("procedure_name", "procedure_owner",
                                                  "procedure_definition"))
     pairs = history.join(procs, history[history_key] == procs[procedure_key])
     order = [F.desc("start_time"), F.asc("query_id"), F.asc("procedure_name")]
@@ -55,5 +54,11 @@ def append_audit(audit_path: str, rows: DataFrame) -> int:
 
 
 def newest_first(audit_log: DataFrame) -> DataFrame:
-    """The audit log ordered for reading: newest start time first, then by batch id."""
-    return audit_log.orderBy(F.desc_nulls_last("Start_Time"), F.asc("Batch_ID"))
+    """The audit log in reading order, with each row's ``position`` from 1.
+
+    Newest start time first; then the later run, then the row's number within its run.
+    """
+    run, number = F.regexp_extract("Batch_ID", r"^(.*)-(\d+)$", 1), F.regexp_extract("Batch_ID", r"-(\d+)$", 1)
+    order = [F.desc_nulls_last("Start_Time"), F.desc(run), F.asc(number.cast("bigint"))]
+    return (add_running_totals(audit_log, order, position="position")
+            .select("position", *AUDIT_COLUMNS).orderBy("position"))

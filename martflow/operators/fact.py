@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions import calendar, labels, money
-from martflow.operators.joins import broadcast_if_small
 from martflow.schemas import BUSINESS_COLUMNS, BUSINESS_NAMES
 
 
@@ -29,10 +28,10 @@ def product_vendor_dimension(products: DataFrame, subcategories: DataFrame,
                              categories: DataFrame, vendor_product: DataFrame,
                              vendors: DataFrame) -> DataFrame:
     """Products with subcategory, category and each of their vendors (one row per pair)."""
-    subcats = broadcast_if_small(
+    subcats = (
         subcategories.select("SubCategoryID", "CategoryID", "SubCategoryName"))
-    cats = broadcast_if_small(categories.select("CategoryID", "CategoryName"))
-    vend = broadcast_if_small(vendors.select(
+    cats = categories.select("CategoryID", "CategoryName")
+    vend = (vendors.select(
         "VendorID", "VendorName",
         F.col("AccountNumber").alias("VendorAccountNumber"),
         F.col("CreditRating").alias("VendorCreditRating"),
@@ -51,7 +50,7 @@ def product_vendor_dimension(products: DataFrame, subcategories: DataFrame,
 
 def join_fact_rows(lines: DataFrame, customers: DataFrame, product_vendor: DataFrame) -> DataFrame:
     """Order lines joined to customer names and the product-vendor dimension."""
-    cust = broadcast_if_small(customers.select(
+    cust = (customers.select(
         F.col("CustomerID").alias("CustomerId"), F.col("FullName").alias("CustomerName")))
     l = lines.select(
         F.col("SalesOrderID").alias("OrderId"), "SalesOrderDetailID", "OrderDate", "OrderQty",
@@ -59,7 +58,7 @@ def join_fact_rows(lines: DataFrame, customers: DataFrame, product_vendor: DataF
         F.col("CustomerID").alias("CustomerId"), F.col("ProductID").alias("ProductId"),
         "TaxAmt", "Freight")
     return (l.join(cust, "CustomerId")
-            .join(broadcast_if_small(product_vendor), "ProductId"))
+            .join(product_vendor, "ProductId"))
 
 
 def allocate_per_order(rows: DataFrame, order_col: str, tax_col: str, freight_col: str,
@@ -120,7 +119,7 @@ def order_totals(lines: DataFrame, customers: DataFrame, product_vendor: DataFra
                      F.col("ProductID").alias("ProductId"), "TaxAmt", "Freight",
                      value.alias("_value"))
     fan = F.col("_pm").cast("decimal(20,0)")
-    by_customer = (l.join(broadcast_if_small(per_product), "ProductId")
+    by_customer = (l.join(per_product, "ProductId")
                    .groupBy("OrderId", "CustomerId", "TaxAmt", "Freight")
                    .agg(F.sum("_pm").alias("_k"),
                         F.sum(F.when(F.col("_value").isNotNull(), F.col("_pm"))).alias("_kv"),

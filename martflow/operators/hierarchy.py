@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from martflow.session import checkpoint_dir
 
 
-def walk_to_top(nodes: DataFrame, id_col: str, parent_col: str,
-                max_rounds: int | None = None) -> DataFrame:
+def walk_to_top(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """One row per node id: ``depth`` (steps to the top) and ``top_manager_id`` (the top's id)."""
     checkpoint_dir(nodes.sparkSession)
     edges = nodes.select(F.col(id_col).alias("_id"), F.col(parent_col).alias("_parent"))
@@ -25,11 +24,7 @@ def walk_to_top(nodes: DataFrame, id_col: str, parent_col: str,
                         F.col("_id").alias("top_manager_id"))
                 .checkpoint(eager=True))
     reached = frontier
-    rounds = 0
     while frontier.limit(1).count() > 0:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            break
         children = (edges.where(F.col("_parent").isNotNull())
                     .join(frontier.select(F.col("_id").alias("_parent"), "depth",
                                           "top_manager_id"), "_parent")

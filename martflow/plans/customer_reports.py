@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martflow.operators.joins import broadcast_if_small
 from martflow.operators.ranking import add_rank, add_running_totals
 from martflow.plans.sales_reports import category_reach, cents, revenue_lines
 from martflow.sources.tables import read_table
@@ -41,7 +40,7 @@ def customer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
     """Orders, first and last order date, revenue and average order revenue per customer."""
     names = (read_table(spark, root, "customers").groupBy("CustomerID")
              .agg(F.min("FullName").alias("customer_name")))
-    per = _per_customer(spark, root).join(broadcast_if_small(names), "CustomerID", "left")
+    per = _per_customer(spark, root).join(names, "CustomerID", "left")
     return per.select("CustomerID", "customer_name", "orders", "first_order_date",
                       "last_order_date", cents("_r").alias("revenue"),
                       (F.col("_r").cast("double") / F.col("orders")).alias("avg_order_revenue"))
@@ -114,7 +113,7 @@ def customer_first_purchase_mix(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.struct("OrderDate", "SalesOrderID")).getField("SalesOrderID").alias("SalesOrderID"))
     first_lines = lines.join(firsts, ["CustomerID", "SalesOrderID"], "left_semi")
     reach = category_reach(spark, root)
-    with_cat = first_lines.join(broadcast_if_small(reach), "ProductID", "left")
+    with_cat = first_lines.join(reach, "ProductID", "left")
     return with_cat.groupBy("CategoryName").agg(
         F.countDistinct("CustomerID").cast("bigint").alias("customers"),
         F.countDistinct("SalesOrderID").cast("bigint").alias("orders"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from martflow.functions import calendar, labels, money, quality
 from martflow.functions.signature import row_hash, row_signature
 from martflow.operators.fact import allocate_per_order, product_vendor_dimension
-from martflow.operators.joins import broadcast_if_small
 from martflow.plans.inputs import fact_from_tables, fact_inputs
 from martflow.schemas import BUSINESS_NAMES
 from martflow.session import scratch_root
@@ -105,14 +104,14 @@ def _product_stage(tables: dict[str, DataFrame]) -> DataFrame:
             .withColumn("_sub_hit", F.lit(True)))
     cats = (tables["product_categories"].select("CategoryID").distinct()
             .withColumn("_cat_hit", F.lit(True)))
-    reach = (prods.join(broadcast_if_small(subs), "SubCategoryID", "left")
-             .join(broadcast_if_small(cats), "CategoryID", "left")
+    reach = (prods.join(subs, "SubCategoryID", "left")
+             .join(cats, "CategoryID", "left")
              .groupBy("ProductID")
              .agg(F.max(F.coalesce(F.col("_sub_hit"), F.lit(False))).alias("_sub"),
                   F.max(F.coalesce(F.col("_cat_hit"), F.lit(False))).alias("_cat")))
     vendors = tables["vendor_accounts"].select("VendorID").distinct()
     vended = (tables["vendor_product"].select("ProductID", "VendorID")
-              .join(broadcast_if_small(vendors), "VendorID", "left_semi")
+              .join(vendors, "VendorID", "left_semi")
               .select("ProductID").distinct().withColumn("_vend", F.lit(True)))
     stage = (F.when(~F.col("_sub"), F.lit("subcategory"))
              .when(~F.col("_cat"), F.lit("category"))
@@ -129,8 +128,8 @@ def lines_dropped_by_joins(spark: SparkSession, root: str) -> DataFrame:
     custs = tables["customers"].select("CustomerID").distinct().withColumn("_cust", F.lit(True))
     stage = _product_stage(tables).withColumn("_prod", F.lit(True))
     lines = (tables["order_lines"].select("CustomerID", "ProductID")
-             .join(broadcast_if_small(custs), "CustomerID", "left")
-             .join(broadcast_if_small(stage), "ProductID", "left"))
+             .join(custs, "CustomerID", "left")
+             .join(stage, "ProductID", "left"))
     reason = (F.when(F.col("_cust").isNull(), F.lit("customer"))
               .when(F.col("_prod").isNull(), F.lit("product"))
               .otherwise(F.col("stage")))
@@ -151,8 +150,8 @@ def vendor_fanout_report(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("_pv"))
     per_customer = tables["customers"].groupBy("CustomerID").agg(F.count("*").alias("_cm"))
     lines = (tables["order_lines"].select("CustomerID", "ProductID")
-             .join(broadcast_if_small(per_customer), "CustomerID", "left")
-             .join(broadcast_if_small(per_product), "ProductID", "left"))
+             .join(per_customer, "CustomerID", "left")
+             .join(per_product, "ProductID", "left"))
     k = (F.coalesce(F.col("_cm"), F.lit(0)) * F.coalesce(F.col("_pv"), F.lit(0))).cast("bigint")
     return (lines.groupBy(k.alias("fact_rows_per_line"))
             .agg(F.count("*").cast("bigint").alias("lines")))
@@ -201,7 +200,7 @@ def products_without_vendor(spark: SparkSession, root: str) -> DataFrame:
     tables = fact_inputs(spark, root)
     vendors = tables["vendor_accounts"].select("VendorID").distinct()
     supplied = (tables["vendor_product"].select("ProductID", "VendorID")
-                .join(broadcast_if_small(vendors), "VendorID", "left_semi").select("ProductID"))
+                .join(vendors, "VendorID", "left_semi").select("ProductID"))
     orphans = (tables["products"].select("ProductID").distinct()
                .join(supplied, "ProductID", "left_anti"))
     sold = tables["order_lines"].groupBy("ProductID").agg(F.count("*").alias("_n"))

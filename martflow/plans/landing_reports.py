@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import broadcast_if_small
 from martflow.session import scratch_root
 from martflow.sources import csvlines, landing, staging
 from martflow.sources.tables import read_table, write_table
@@ -44,7 +43,7 @@ def reload_modified_files(spark: SparkSession, root: str) -> DataFrame:
     versions = lines.select("file_path", "modified_at").distinct().where(
         landing.is_wanted(F.col("file_path")))
     winners = landing.newest(versions, landing.base_name(F.col("file_path")), "base_name")
-    won = lines.join(broadcast_if_small(winners), ["file_path", "modified_at"])
+    won = lines.join(winners, ["file_path", "modified_at"])
     cleaned = won.withColumn("line", csvlines.strip_carriage_returns(F.col("line")))
     return (cleaned.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("base_name", "file_path", "modified_at", "line_no", "line"))

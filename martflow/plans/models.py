@@ -23,7 +23,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import broadcast_if_small
 from martflow.operators.ranking import add_running_totals
 from martflow.plans.customer_reports import RFM_AS_OF
 from martflow.plans.sales_reports import category_reach, revenue_lines
@@ -75,15 +74,15 @@ def _line_features(spark: SparkSession, root: str) -> DataFrame:
     vendors = read_table(spark, root, "vendor_accounts").select("VendorID", "CreditRating",
                                                               "ActiveFlag")
     supply = (read_table(spark, root, "vendor_product")
-              .join(broadcast_if_small(vendors), "VendorID")
+              .join(vendors, "VendorID")
               .groupBy("ProductID").agg(
                   F.count("*").cast("double").alias("vendor_count"),
                   F.min("CreditRating").cast("double").alias("best_credit"),
                   F.max(F.col("ActiveFlag").cast("int")).cast("double").alias("any_active")))
     employees = read_table(spark, root, "employees").select("EmployeeID", "Territory")
-    df = (lines.join(broadcast_if_small(products), "ProductID", "left")
-          .join(broadcast_if_small(supply), "ProductID", "left")
-          .join(broadcast_if_small(employees), "EmployeeID", "left"))
+    df = (lines.join(products, "ProductID", "left")
+          .join(supply, "ProductID", "left")
+          .join(employees, "EmployeeID", "left"))
     return df.select(
         "SalesOrderID", "SalesOrderDetailID", "OrderDate",
         (F.col("ShipDate") > F.col("DueDate")).cast("double").alias("label"),
@@ -159,7 +158,7 @@ def product_recommendations(spark: SparkSession, root: str, per_customer: int =
     counts = lines.groupBy("CustomerID", "ProductID").agg(F.count("*").cast("float").alias("n"))
     user_ids = dense_ids(counts.select("CustomerID").distinct(), "CustomerID", "_u")
     item_ids = dense_ids(counts.select("ProductID").distinct(), "ProductID", "_i")
-    indexed = (counts.join(user_ids, "CustomerID").join(broadcast_if_small(item_ids), "ProductID")
+    indexed = (counts.join(user_ids, "CustomerID").join(item_ids, "ProductID")
                .select("CustomerID", "ProductID", "_u", "_i", "n").cache())
     als = ALS(userCol="_u", itemCol="_i", ratingCol="n", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=10.0, seed=7, coldStartStrategy="drop")
@@ -181,26 +180,25 @@ def product_recommendations(spark: SparkSession, root: str, per_customer: int =
     ranked = recs.withColumn("rank", F.row_number().over(
         Window.partitionBy("_u").orderBy(F.desc("score"), F.asc("_i"))))
     out = (ranked.where(F.col("rank") <= per_customer)
-           .join(user_ids, "_u").join(broadcast_if_small(item_ids), "_i")
+           .join(user_ids, "_u").join(item_ids, "_i")
            .select("CustomerID", "ProductID", F.col("rank").cast("bigint"),
                    F.col("score").cast("double")))
     return out
 
 
 def forecast_monthly_revenue(spark: SparkSession, root: str, as_of: str = FORECAST_AS_OF,
-                             history_months: int = 36, horizon: int = 3) -> DataFrame:
+                             horizon: int = 3) -> DataFrame:
     """Revenue forecast per category for the ``horizon`` months from ``as_of``.
 
-    Trend: least-squares line through the category's monthly revenue over the
-    ``history_months`` before ``as_of``.  Season: the mean ratio of actual to
+    Trend: least-squares line through all of the category's monthly revenue
+    before ``as_of``.  Season: the mean ratio of actual to
     trend for each calendar month.  Forecast = trend x season (season 1 when a
     month has no history).
     """
-    start = F.add_months(F.lit(as_of).cast("date"), -history_months)
-    lines = revenue_lines(spark, root).where(
-        (F.col("OrderDate") >= start) & (F.col("OrderDate") < F.lit(as_of).cast("date")))
+    start = F.lit(as_of).cast("date")
+    lines = revenue_lines(spark, root).where(F.col("OrderDate") < start)
     reach = category_reach(spark, root)
-    by_cat = lines.join(broadcast_if_small(reach), "ProductID")
+    by_cat = lines.join(reach, "ProductID")
     month = F.trunc("OrderDate", "month")
     monthly = by_cat.groupBy("CategoryName", month.alias("_m")).agg(
         F.sum("_rev").cast("double").alias("y"))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.functions import calendar, money
-from martflow.operators.joins import broadcast_if_small
 from martflow.operators.ranking import add_rank
 from martflow.session import scratch_root
 from martflow.sources.tables import read_table, write_table
@@ -52,8 +51,8 @@ def category_reach(spark: SparkSession, root: str) -> DataFrame:
     prods = read_table(spark, root, "products").select("ProductID", "SubCategoryID")
     subs = read_table(spark, root, "product_subcategories").select("SubCategoryID", "CategoryID")
     cats = read_table(spark, root, "product_categories").select("CategoryID", "CategoryName")
-    return (prods.join(broadcast_if_small(subs), "SubCategoryID")
-            .join(broadcast_if_small(cats), "CategoryID")
+    return (prods.join(subs, "SubCategoryID")
+            .join(cats, "CategoryID")
             .select("ProductID", "CategoryName").distinct())
 
 
@@ -62,14 +61,14 @@ def subcategory_reach(spark: SparkSession, root: str) -> DataFrame:
     prods = read_table(spark, root, "products").select("ProductID", "SubCategoryID")
     subs = read_table(spark, root, "product_subcategories").select("SubCategoryID",
                                                                   "SubCategoryName")
-    return (prods.join(broadcast_if_small(subs), "SubCategoryID")
+    return (prods.join(subs, "SubCategoryID")
             .select("ProductID", "SubCategoryName").distinct())
 
 
 def lines_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct line once per category name it reaches, or once with a NULL name."""
     reach = category_reach(spark, root)
-    return revenue_lines(spark, root).join(broadcast_if_small(reach), "ProductID", "left")
+    return revenue_lines(spark, root).join(reach, "ProductID", "left")
 
 
 def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +121,7 @@ def gross_margin_by_product(spark: SparkSession, root: str) -> DataFrame:
         F.sum("OrderQty").alias("_units"), F.sum("_rev").alias("_r"))
     costs = read_table(spark, root, "products").groupBy("ProductID").agg(
         F.min("StandardCost").alias("_cost_each"))
-    joined = per_product.join(broadcast_if_small(costs), "ProductID")
+    joined = per_product.join(costs, "ProductID")
     cost = (F.col("_units").cast("decimal(20,0)") * F.col("_cost_each")).cast("decimal(32,2)")
     margin = F.col("_r") - cost
     return joined.select(
@@ -136,7 +135,7 @@ def revenue_by_category_quarter(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by category and quarter, with per-category subtotals and a grand total."""
     lines = revenue_lines(spark, root)
     reach = category_reach(spark, root)
-    by_cat = lines.join(broadcast_if_small(reach), "ProductID", "left")
+    by_cat = lines.join(reach, "ProductID", "left")
     qy = calendar.quarter_year("OrderDate")
     cq = by_cat.groupBy("CategoryName", qy.alias("QuarterYear")).agg(
         F.count("*").alias("lines"), F.sum("_rev").alias("_r"))
@@ -183,7 +182,7 @@ def discount_impact_by_subcategory(spark: SparkSession, root: str) -> DataFrame:
     """Gross value, revenue and discount given per product subcategory."""
     lines = revenue_lines(spark, root).withColumn("_gross", money.gross_value())
     reach = subcategory_reach(spark, root)
-    by_sub = lines.join(broadcast_if_small(reach), "ProductID", "left")
+    by_sub = lines.join(reach, "ProductID", "left")
     agg = by_sub.groupBy("SubCategoryName").agg(
         F.count("*").cast("bigint").alias("lines"),
         F.count_if(F.col("UnitPriceDiscount") > 0).cast("bigint").alias("discounted_lines"),
@@ -196,7 +195,7 @@ def discount_impact_by_subcategory(spark: SparkSession, root: str) -> DataFrame:
 def _lines_with_employee(spark: SparkSession, root: str, how: str) -> DataFrame:
     emps = read_table(spark, root, "employees").select(
         "EmployeeID", "FullName", "Territory", "Country", "Group")
-    return revenue_lines(spark, root).join(broadcast_if_small(emps), "EmployeeID", how)
+    return revenue_lines(spark, root).join(emps, "EmployeeID", how)
 
 
 def territory_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +318,7 @@ def product_pair_affinity(spark: SparkSession, root: str, min_orders: int = 5) -
     n_orders = read_table(spark, root, "order_lines").select("SalesOrderID").distinct().count()
     product_orders = baskets.groupBy("ProductID").agg(F.count("*").alias("_po"))
     frequent = product_orders.where(F.col("_po") >= min_orders)
-    kept = baskets.join(broadcast_if_small(frequent.select("ProductID")), "ProductID", "left_semi")
+    kept = baskets.join(frequent.select("ProductID"), "ProductID", "left_semi")
     a = kept.select("SalesOrderID", F.col("ProductID").alias("product_a"))
     b = kept.select("SalesOrderID", F.col("ProductID").alias("product_b"))
     pairs = (a.join(b, "SalesOrderID").where(F.col("product_a") < F.col("product_b"))
@@ -327,7 +326,7 @@ def product_pair_affinity(spark: SparkSession, root: str, min_orders: int = 5) -
              .where(F.col("orders_together") >= min_orders))
     fa = frequent.select(F.col("ProductID").alias("product_a"), F.col("_po").alias("_pa"))
     fb = frequent.select(F.col("ProductID").alias("product_b"), F.col("_po").alias("_pb"))
-    out = pairs.join(broadcast_if_small(fa), "product_a").join(broadcast_if_small(fb), "product_b")
+    out = pairs.join(fa, "product_a").join(fb, "product_b")
     return out.select(
         "product_a", "product_b", F.col("orders_together").cast("bigint"),
         (F.col("orders_together") / F.lit(n_orders)).alias("support"),

@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 DATE_FORMATS = ["yyyy-MM-dd", "M/d/yyyy"]
 NULL_TOKENS = ["", "\\N"]
 
-# A comma followed by an even number of quote marks up to the end of the line
-# lies outside any quoted field.
-_QUOTED_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: wholly enclosed in quotes, where a doubled quote stands
+# for one, or else plain text up to the next comma, in which quotes mean nothing.
+_QUOTED_FIELD = ',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 
 def clean_line(line: Column) -> Column:
@@ -40,7 +40,7 @@ def split_fields(line: Column, dialect: str) -> Column:
     """The line's fields as an array of strings (raw, before NULL handling)."""
     if dialect == "plain":
         return F.split(line, ",", -1)
-    parts = F.split(line, _QUOTED_SEPARATOR, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTED_FIELD), F.lit(1))
 
     def unquote(field: Column) -> Column:
         enclosed = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')

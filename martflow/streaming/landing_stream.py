@@ -18,7 +18,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import broadcast_if_small
 from martflow.schemas import LANDING_LINES_DDL, staging_schema
 from martflow.sources import csvlines, landing
 from martflow.sources.staging import parse_lines
@@ -38,17 +37,18 @@ def landing_stream(spark: SparkSession, source_dir: str, max_files_per_batch: in
 
 
 def first_versions(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
-    """Lines of this batch's file versions that are the first seen for their path.
+    """This batch's lines that belong to the first version seen of their path.
 
-    Records the newly ingested (path, version) pairs under ``state_dir``.
+    Records newly begun (path, version) pairs under ``state_dir``.  A version may arrive in
+    several files and batches, so later lines of a recorded one are kept.
     """
     spark = batch.sparkSession
     wanted = batch.where(landing.is_wanted(F.col("file_path")))
     firsts = wanted.groupBy("file_path").agg(F.min("modified_at").alias("modified_at"))
-    seen = read_batches(spark, state_dir, INGESTED_DDL, before=batch_id).select("file_path")
+    seen = read_batches(spark, state_dir, INGESTED_DDL, before=batch_id).select("file_path", "modified_at")
     fresh = firsts.join(seen, "file_path", "left_anti")
     write_batch(fresh, state_dir, batch_id)
-    return wanted.join(broadcast_if_small(fresh), ["file_path", "modified_at"])
+    return wanted.join(seen.union(fresh.select("file_path", "modified_at")), ["file_path", "modified_at"])
 
 
 def _landing_lines_out(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from martflow.operators import joins, keys
+from martflow.operators import keys
 from martflow.plans import fact_jobs
 from support import data_dir
 
@@ -17,11 +17,9 @@ def test_many_copies_expand_in_chunks(spark):
     assert sorted(r.x for r in out) == sorted(r[3] for r in rows)
 
 
-def test_fact_without_broadcasts_matches(spark, monkeypatch):
+def test_fact_without_broadcasts_matches(spark):
     root = data_dir("sf0.01")
     expected = sorted(map(tuple, fact_jobs.sales_fact(spark, root).collect()), key=str)
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
-    monkeypatch.setattr(joins.broadcast_if_small, "__defaults__", (0,))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = fact_jobs.sales_fact(spark, root)
