@@ -8,6 +8,7 @@ rejects most per second goes first; later rules see only texts that passed.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,10 +22,10 @@ SAMPLE_ROWS = 1000
 
 @dataclass(frozen=True)
 class Rule:
-    """A named condition over the columns ``_text`` and ``_words`` that is true for texts to reject."""
+    """A named condition on a text and its words that is true for texts to reject."""
 
     name: str
-    rejects: Column
+    rejects: Callable[[Column, Column], Column]
 
 
 def n_symbols(text: Column) -> Column:
@@ -72,18 +73,22 @@ def default_rules(min_words: int = 50, max_repeated: float = 0.5, max_symbols: f
     Repeated lines are measured against ten lines at least, so that one
     repeated heading does not condemn a text of a few lines.
     """
-    text, tokens = F.col("_text"), F.col("_words")
-    n = F.greatest(F.size(tokens), F.lit(1))
-    mean = F.length(F.array_join(tokens, "")) / n
-    capitals = F.regexp_count(text, F.lit(r"\b\p{Lu}{2,}\b"))
+    def n(tokens: Column) -> Column:
+        return F.greatest(F.size(tokens), F.lit(1))
+
+    def odd_length(text: Column, tokens: Column) -> Column:
+        letters = F.length(F.array_join(tokens, ""))
+        return (letters < word_length[0] * n(tokens)) | (letters > word_length[1] * n(tokens))
+
     return [
-        Rule("few_words", F.size(tokens) < min_words),
-        Rule("repeated_words", n_repeated_words(tokens) > max_repeated * n),
-        Rule("symbols", n_symbols(text) > max_symbols * n),
-        Rule("repeated_lines", n_repeated_lines(text)
+        Rule("few_words", lambda text, tokens: F.size(tokens) < min_words),
+        Rule("repeated_words", lambda text, tokens: n_repeated_words(tokens) > max_repeated * n(tokens)),
+        Rule("symbols", lambda text, tokens: n_symbols(text) > max_symbols * n(tokens)),
+        Rule("repeated_lines", lambda text, tokens: n_repeated_lines(text)
              > max_repeated_lines * F.greatest(F.size(lines(text)), F.lit(10))),
-        Rule("shouting", F.coalesce(capitals, F.lit(0)) > max_shouting * n),
-        Rule("word_length", (mean < word_length[0]) | (mean > word_length[1])),
+        Rule("shouting", lambda text, tokens: F.coalesce(F.regexp_count(text, F.lit(r"\b\p{Lu}{2,}\b")), F.lit(0))
+             > max_shouting * n(tokens)),
+        Rule("word_length", odd_length),
     ]
 
 
@@ -98,22 +103,24 @@ def order_rules(docs: DataFrame, text_col: str, rules: list[Rule], sample_rows:
     worth = {}
     for rule in rules:
         began = time.perf_counter()
-        rejected = sample.where(rule.rejects).count()
+        rejected = sample.where(rule.rejects(F.col("_text"), F.col("_words"))).count()
         worth[rule.name] = (rejected / n) / (time.perf_counter() - began)
     sample.unpersist()
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 
-def passes(rules: list[Rule]) -> Column:
+def passes(rules: list[Rule], text: Column, tokens: Column) -> Column:
     """True if no rule rejects; a rule runs only where all before it passed."""
-    first, *rest = [F.coalesce(rule.rejects, F.lit(False)) for rule in rules]
+    first, *rest = [F.coalesce(rule.rejects(text, tokens), F.lit(False)) for rule in rules]
     return reduce(lambda case, rejects: case.when(rejects, False), rest, F.when(first, False)).otherwise(True)
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None) -> DataFrame:
     """Documents that pass all rules, with their columns unchanged; a null text counts as empty and goes."""
     ordered = order_rules(docs, text_col, rules or default_rules())
-    return with_words(docs, text_col).where(passes(ordered)).select(*docs.columns)
+    text = F.col(text_col)
+    # A one-element array binds the words to a name; as a column, the filter would split the text again in every rule.
+    return docs.where(F.exists(F.array(words(text)), lambda tokens: passes(ordered, text, tokens)))
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -132,5 +139,5 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         n_repeated_lines(text).alias("n_dup_lines"), n_repeated_words(tokens).alias("n_repeat_words"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (counted.withColumn("base_failed", failed)
-            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(passes(ordered)))
+            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(passes(ordered, text, tokens)))
             .drop("_text", "_words"))
