@@ -19,8 +19,6 @@ BLOCK = 256
 #: Ids per word for selectors 0 to 13; each takes 60 // count bits.
 COUNTS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = 60 // COUNTS
-#: The number of these that an id reaches is the number of bits it needs.
-LIMITS = np.uint64(1) << np.arange(60, dtype=np.uint64)
 
 
 def _best_selectors(bits: np.ndarray) -> np.ndarray:
@@ -48,7 +46,8 @@ def encode(ids: np.ndarray) -> bytes:
     flat[escaped] = 0
     table[:, :BLOCK] = flat.reshape(blocks, BLOCK)
     cells = table.ravel()
-    bits = np.searchsorted(LIMITS, table[:, :BLOCK], side="right").astype(np.uint8)
+    # Rounding to a double can only add a bit to numbers of over 53 bits, which fill a word either way.
+    bits = np.minimum(np.frexp(table[:, :BLOCK].astype(np.float64))[1], 60).astype(np.uint8)
     best = _best_selectors(bits)
     ends = np.full(blocks, BLOCK)
     ends[-1:] = len(ids) - (blocks - 1) * BLOCK

@@ -9,26 +9,26 @@ and makes them readable from any store Spark reads.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.llm import simple8b
+from martflow.llm.chunks import encode_texts, slices
 
 #: A segment is closed once it holds this many ids.
 SEGMENT_IDS = 1_000_000
-#: Words remembered per worker; the memory starts afresh when it is full.
-MEMORY = 1_500_000
-CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
 SEGMENT = "part int, segment int, doc_ids array<bigint>, lengths array<bigint>, packed binary"
+ARROW_SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                           ("lengths", pa.list_(pa.int64())), ("packed", pa.binary())])
 
 
 class WordTokenizer:
@@ -41,17 +41,11 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text; words not met before are encoded together, once."""
-        cut = [CHUNK.findall(text) for text in texts]
-        if len(self.known) > MEMORY:
-            self.known.clear()
-        fresh = list(set(chain.from_iterable(cut)).difference(self.known))
-        for word, found in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in cut]
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        return [array("I", ids).tobytes() for ids in found]
 
 
 @lru_cache(maxsize=2)
@@ -68,30 +62,34 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     """
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, segment = _tokenizer(shipped.value), TaskContext.get().partitionId(), 0
         ids: list[np.ndarray] = []
-        doc_ids: list[int] = []
+        lengths: list[np.ndarray] = []
+        doc_ids: list[pa.Array] = []
 
-        def close() -> pd.DataFrame:
-            packed = simple8b.encode(np.concatenate(ids))
-            return pd.DataFrame({"part": [part], "segment": [segment], "doc_ids": [doc_ids],
-                                 "lengths": [[len(x) for x in ids]], "packed": [packed]})
+        def close() -> pa.RecordBatch:
+            columns = [[part], [segment], [pa.concat_arrays(doc_ids)], [np.concatenate(lengths)],
+                       [simple8b.encode(np.concatenate(ids))]]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ARROW_SEGMENT, strict=True)],
+                                              schema=ARROW_SEGMENT)
 
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.iloc[start:start + 500]
-                for doc_id, found in zip(some["doc_id"], tokenizer.encode([t or "" for t in some["text"]]), strict=True):
-                    ids.append(np.append(found, np.uint32(end_id)))
-                    doc_ids.append(doc_id)
+            start = 0
+            for texts in slices(batch.column("text")):
+                found, counts = encode_texts(texts, tokenizer.encode_chunks, tokenizer.known)
+                ids.append(np.insert(found, np.cumsum(counts), np.uint32(end_id)))
+                lengths.append(counts + 1)
+                doc_ids.append(batch.column("doc_id").slice(start, len(texts)))
+                start += len(texts)
                 if sum(map(len, ids)) >= SEGMENT_IDS:
                     yield close()
-                    ids, doc_ids, segment = [], [], segment + 1
+                    ids, lengths, doc_ids, segment = [], [], [], segment + 1
         if ids:
             yield close()
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows.sort("doc_id", "text").mapInPandas(run, SEGMENT).write.parquet(path)
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    rows.sort("doc_id", "text").mapInArrow(run, SEGMENT).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +115,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(lengths)
                 yield pd.DataFrame({
                     "doc_id": row.doc_ids, "start": row.start + ends - lengths, "n_tokens": lengths,
-                    "ids_crc32": [zlib.crc32(ids[e - n:e].tobytes()) for e, n in zip(ends, lengths, strict=True)]})
+                    "ids_crc32": [zlib.crc32(ids[e - n:e]) for e, n in zip(ends, lengths, strict=True)]})
 
     placed = segments.join(starts, (F.col("part") == F.col("_p")) & (F.col("segment") == F.col("_s")))
     return placed.select("start", "doc_ids", "lengths", "packed").mapInPandas(

@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,10 +148,9 @@ def test_byte_bpe_equals_the_library(docs, empty):
     library, own = Tokenizer.from_str(definition), ByteBpe(definition)
     rng = random.Random(1)
     odd = ["a", "b", " ", "\n", "'ll", "é", "中", "\xa0", "\x1c", "9", "<|endoftext|>", "😀", "　", "the "]
-    for _ in range(300):
-        text = "".join(rng.choices(odd, k=rng.randint(0, 12)))
-        ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == ids and own.decode(ids) == text
+    texts = ["".join(rng.choices(odd, k=rng.randint(0, 12))) for _ in range(2000)]
+    for text, ids in zip(texts, own.encode_batch(pa.array(texts)), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and own.decode(ids) == text
     for r in encode_documents(docs, definition).collect():
         assert r.ids == library.encode(TEXTS[r.doc_id], add_special_tokens=False).ids and r.decoded == TEXTS[r.doc_id]
     assert token_digests(empty, definition).count() == 0
@@ -162,9 +163,9 @@ def test_token_files_hold_the_corpus_in_order(spark, docs, tmp_path):
     library, path, start = Tokenizer.from_str(definition), os.path.join(tmp_path, "tokens"), 0
     write_token_files(docs, path, definition, end_id=2)
     for r in read_token_files(spark, path).orderBy("doc_id").collect():
-        n = len(library.encode(TEXTS[r.doc_id], add_special_tokens=False).ids) + 1
-        assert (r.start, r.n_tokens) == (start, n)
-        start += n
+        ids = [*library.encode(TEXTS[r.doc_id], add_special_tokens=False).ids, 2]
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        start += len(ids)
 
 
 @pytest.mark.parametrize("most", [1, 50_000, 2 ** 40, 2 ** 64 - 1])
