@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,6 +26,9 @@ from martflow.llm.chunks import encode_texts, slices
 
 #: A segment is closed once it holds this many ids.
 SEGMENT_IDS = 1_000_000
+#: New chunks encoded as one text, and the control character set between them.
+GROUP = 200
+MARK = "\x01"
 SEGMENT = "part int, segment int, doc_ids array<bigint>, lengths array<bigint>, packed binary"
 ARROW_SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                            ("lengths", pa.list_(pa.int64())), ("packed", pa.binary())])
@@ -42,10 +45,29 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.known: dict[bytes, bytes] = {}
+        (self.mark,) = self._encode([MARK])[0]
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        return [array("I", ids).tobytes() for ids in found]
+        """Ids of each chunk, 32 bits each.
+
+        Groups of chunks are encoded as one text with a mark between them,
+        which costs half as much as one call's result per chunk.  A group
+        in which a chunk has the mark's token itself is encoded one by one.
+        """
+        out: list[bytes] = []
+        for start in range(0, len(chunks), GROUP):
+            some = chunks[start:start + GROUP]
+            ids = np.array(self._encode([f" {MARK} ".join([*some, ""])])[0], "<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(some):
+                data, edges = ids.tobytes(), [-4, *(4 * ends).tolist()]
+                out += [data[a + 4:b] for a, b in pairwise(edges)]
+            else:
+                out += [np.array(found, "<u4").tobytes() for found in self._encode(some)]
+        return out
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)
@@ -58,7 +80,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
     """Encode every text, end each document with ``end_id``, and write segments in ascending id order.
 
     Null and empty texts hold the end id alone.  Rows with equal ids stay
-    separate documents, in the order of their texts.
+    separate documents, in an order that their texts fix.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -89,7 +111,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
             yield close()
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    rows.sort("doc_id", "text").mapInArrow(run, SEGMENT).write.parquet(path)
+    # Sampling for the ranges brings keys to the driver, so a hash stands for the text there.
+    order = ["doc_id", F.xxhash64("text")]
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, SEGMENT).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
