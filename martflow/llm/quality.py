@@ -32,6 +32,11 @@ def n_symbols(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("bigint")
 
 
+def n_stray_symbols(text: Column) -> Column:
+    """Symbols without single bars, which separate the columns of a table; a run of bars counts once."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&<>]|\|{2,}")), F.lit(0))
+
+
 def n_repeated_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
     worded = F.filter(lines(text), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -83,7 +88,7 @@ def default_rules(min_words: int = 50, max_repeated: float = 0.5, max_symbols: f
     return [
         Rule("few_words", lambda text, tokens: F.size(tokens) < min_words),
         Rule("repeated_words", lambda text, tokens: n_repeated_words(tokens) > max_repeated * n(tokens)),
-        Rule("symbols", lambda text, tokens: n_symbols(text) > max_symbols * n(tokens)),
+        Rule("symbols", lambda text, tokens: n_stray_symbols(text) > max_symbols * n(tokens)),
         Rule("repeated_lines", lambda text, tokens: n_repeated_lines(text)
              > max_repeated_lines * F.greatest(F.size(lines(text)), F.lit(10))),
         Rule("shouting", lambda text, tokens: F.coalesce(F.regexp_count(text, F.lit(r"\b\p{Lu}{2,}\b")), F.lit(0))

@@ -141,6 +141,14 @@ def test_boilerplate_lines_go_from_their_site_only(spark):
     assert got[9].text == "home | login" and got[10].text is None and len(got) == 11
 
 
+def test_tables_pass_the_symbol_rule_and_symbol_noise_does_not(spark):
+    """Both texts are made up: the same words as table cells and with stray symbols behind them."""
+    names = [f"cell{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80)]
+    texts = spark.createDataFrame([(1, " | ".join(names)), (2, "$$$ ".join(names)), (3, " ||| ".join(names))],
+                                  "doc_id bigint, text string")
+    assert [r.doc_id for r in keep_good_documents(texts).collect()] == [1]
+
+
 def test_byte_bpe_equals_the_library(docs, empty):
     from tokenizers import Tokenizer
 
