@@ -2,7 +2,9 @@
 
 Neither vocabulary's split pattern has a piece that runs from a word into the
 white space behind it, so a text's ids are those of its chunks in a row.  A
-batch is cut on its raw bytes, and each distinct chunk is encoded once.
+batch is cut on its raw bytes, and each distinct chunk is encoded once.  For a
+vocabulary that drops white space, :func:`cut_pieces` makes smaller chunks,
+which repeat more often.
 """
 
 from __future__ import annotations
@@ -21,6 +23,15 @@ WIDE_BLANKS = [chr(c).encode() for c in range(128, 0x3001) if chr(c).isspace()]
 #: The last two bytes of white-space characters outside ASCII; a chunk never starts behind a character with both.
 LAST, SECOND_LAST = (np.isin(np.arange(256), [c[i] for c in WIDE_BLANKS]) for i in (-1, -2))
 
+OTHER, LETTER, SIGN, DIGIT, APOSTROPHE = range(5)
+KIND = np.full(256, OTHER, np.uint8)
+KIND[33:127], KIND[48:58], KIND[39] = SIGN, DIGIT, APOSTROPHE
+KIND[65:91] = KIND[97:123] = LETTER
+KIND[ord("|")] = OTHER  # so that markers such as <|endoftext|>, which have a token of their own, stay whole
+#: Kinds of neighbours that never share a piece.  An apostrophe may start one with the letters behind it.
+APART = np.zeros((5, 5), bool)
+APART[LETTER, SIGN:] = APART[SIGN, [[LETTER], [DIGIT]]] = APART[DIGIT, LETTER:] = APART[APOSTROPHE, DIGIT] = True
+
 
 def gather(values: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> np.ndarray:
     """Join the picked runs of ``values``, which holds runs of the given lengths one after another."""
@@ -60,8 +71,35 @@ def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.diff(np.searchsorted(bounds, offsets - low))
 
 
-def encode_texts(texts: pa.Array, encode: Callable[[list[str]], list[bytes]],
-                 known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like :func:`cut`, without white space, and with words, signs and digits apart.
+
+    For split patterns in which letters, digits and signs never share a piece,
+    but for an apostrophe and the letters behind it.  Outside ASCII, only the
+    letters of Latin-1 are told apart; other characters stay with their neighbours.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    low, high = offsets[0], offsets[-1]
+    if low == high:
+        return pa.array([], pa.large_binary()), np.zeros(len(texts), np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[low:high]
+    solid = np.flatnonzero(~BLANK[data])
+    data, edges = data[solid], np.searchsorted(solid, offsets - low)
+    kind = KIND[data]
+    # In UTF-8, C3 starts these letters and two signs, which end in 97 and B7.
+    wide = np.flatnonzero(data[:-1] == 0xC3)
+    wide = wide[(data[wide + 1] & 0xDF) != 0x97]
+    kind[wide] = kind[wide + 1] = LETTER
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = APART.ravel()[5 * kind[:-1] + kind[1:]] | (np.diff(solid) > 1)
+    starts[edges] = True
+    bounds = np.flatnonzero(starts)
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return chunks, np.diff(np.searchsorted(bounds, edges))
+
+
+def encode_texts(texts: pa.Array, encode: Callable[[list[str]], list[bytes]], known: dict[bytes, bytes],
+                 cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]] = cut) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and how many each text has.
 
     ``encode`` gives the ids, 32 bits each, of chunks not yet in ``known``, which remembers them.

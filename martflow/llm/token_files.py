@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.llm import simple8b
-from martflow.llm.chunks import encode_texts, slices
+from martflow.llm.chunks import cut_pieces, encode_texts, slices
 
 #: A segment is closed once it holds this many ids.
 SEGMENT_IDS = 1_000_000
@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         for batch in batches:
             start = 0
             for texts in slices(batch.column("text")):
-                found, counts = encode_texts(texts, tokenizer.encode_chunks, tokenizer.known)
+                found, counts = encode_texts(texts, tokenizer.encode_chunks, tokenizer.known, cut_pieces)
                 ids.append(np.insert(found, np.cumsum(counts), np.uint32(end_id)))
                 lengths.append(counts + 1)
                 doc_ids.append(batch.column("doc_id").slice(start, len(texts)))

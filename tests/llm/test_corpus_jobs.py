@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm import simple8b
 from martflow.llm.bpe import ByteBpe, encode_documents, token_digests, tokenizer_definition
+from martflow.llm.chunks import cut_pieces, encode_texts, slices
 from martflow.llm.embedding_dedup import embedding_components
 from martflow.llm.jaccard_join import jaccard_components
 from martflow.llm.line_dedup import drop_boilerplate_lines
@@ -24,7 +25,7 @@ from martflow.llm.quality import keep_good_documents, quality_report
 from martflow.llm.sharding import shard_documents
 from martflow.llm.substring_dedup import remove_repeated_strings
 from martflow.llm.texts import count_words
-from martflow.llm.token_files import read_token_files, write_token_files
+from martflow.llm.token_files import WordTokenizer, read_token_files, write_token_files
 from martflow.llm.url_filters import judge_captures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -164,6 +165,21 @@ def test_byte_bpe_equals_the_library(docs, empty):
     assert token_digests(empty, definition).count() == 0
 
 
+def test_word_pieces_encode_like_whole_texts():
+    """The texts are made up of characters that the cut must treat with care."""
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_definition("word_bpe_49k.json")
+    library, own, rng = Tokenizer.from_str(definition), WordTokenizer(definition), random.Random(2)
+    odd = ["a", "B", "re", "ll", "'", "'S", "22", ".", ",", " ", "\n", "é", "×", "÷", "\u0301", "Å", "Σ", "中", "\xa0", "\x01", "\x1c",
+           "²", "İ", "😀", "<|endoftext|>", "|"]
+    texts = ["".join(rng.choices(odd, k=rng.randint(0, 15))) for _ in range(5000)]
+    (column,) = slices(pa.array(texts))
+    ids, lengths = encode_texts(column, own.encode_chunks, own.known, cut_pieces)
+    for text, found in zip(texts, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+        assert found.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_the_corpus_in_order(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
