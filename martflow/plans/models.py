@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from martflow.operators.ranking import add_running_totals
 from martflow.plans.customer_reports import RFM_AS_OF
 from martflow.plans.sales_reports import category_reach, revenue_lines
+from martflow.session import checkpoint_dir
 from martflow.sources.tables import read_table
 
 SEGMENTS = 5
@@ -115,7 +118,8 @@ def late_shipment_model(spark: SparkSession, root: str,
 
     One row per split: rows, late share, area under ROC and accuracy at 0.5.
     """
-    data = _line_features(spark, root).cache()
+    checkpoint_dir(spark)
+    data = _line_features(spark, root).checkpoint()
     cats = ["territory", "subcategory", "month", "weekday", "lead_bucket"]
     nums = ["lead_days", "qty", "discount", "list_price", "make_flag", "vendor_count",
             "best_credit", "any_active", "no_customer"]
@@ -140,7 +144,6 @@ def late_shipment_model(spark: SparkSession, root: str,
                            .alias("acc")).first()
         auc = evaluator.evaluate(scored) if stats["n"] else None
         rows.append((name, int(stats["n"]), stats["late"], auc, stats["acc"]))
-    data.unpersist()
     return spark.createDataFrame(
         rows, "split string, rows bigint, late_share double, auc double, accuracy double")
 
@@ -153,27 +156,25 @@ def dense_ids(keys: DataFrame, key: str, name: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str, per_customer: int = 10) -> DataFrame:
     """Up to ``per_customer`` products per customer that it has not bought, ranked by ALS score."""
+    checkpoint_dir(spark)
     lines = read_table(spark, root, "order_lines").where(
         F.col("CustomerID").isNotNull() & F.col("ProductID").isNotNull())
     counts = lines.groupBy("CustomerID", "ProductID").agg(F.count("*").cast("float").alias("n"))
     user_ids = dense_ids(counts.select("CustomerID").distinct(), "CustomerID", "_u")
     item_ids = dense_ids(counts.select("ProductID").distinct(), "ProductID", "_i")
     indexed = (counts.join(user_ids, "CustomerID").join(item_ids, "ProductID")
-               .select("CustomerID", "ProductID", "_u", "_i", "n").cache())
+               .select("_u", "_i", "n").checkpoint())
     als = ALS(userCol="_u", itemCol="_i", ratingCol="n", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=10.0, seed=7, coldStartStrategy="drop")
     model = als.fit(indexed)
     bought = indexed.select("_u", "_i")
-    # A customer who bought at most `light_limit` products still has `per_customer`
-    # unbought products among its top per_customer + light_limit; the few heavier
-    # buyers (house accounts) are scored against every product.  Both are exact.
-    light_limit = 2 * per_customer
-    per_user = bought.groupBy("_u").agg(F.count("*").alias("_bought"))
-    light = per_user.where(F.col("_bought") <= light_limit).select("_u")
-    heavy = per_user.where(F.col("_bought") > light_limit).select("_u")
-    n_items = indexed.select("_i").distinct().count()
-    candidates = (model.recommendForUserSubset(light, per_customer + light_limit)
-                  .unionByName(model.recommendForUserSubset(heavy, n_items)))
+    # A customer with at most 2**band * per_customer purchases has `per_customer` products
+    # that it did not buy among its best (2**band + 1) * per_customer.
+    bands = bought.groupBy("_u").agg(
+        F.length(F.bin(F.floor((F.count("*") - 1) / per_customer))).alias("_band")).checkpoint()
+    candidates = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(bands.where(F.col("_band") == band), (2 ** band + 1) * per_customer)
+        for (band,) in sorted(bands.select("_band").distinct().collect())] or [model.recommendForUserSubset(bands, 1)])
     recs = (candidates.select("_u", F.explode("recommendations").alias("_r"))
             .select("_u", F.col("_r._i").alias("_i"), F.col("_r.rating").alias("score"))
             .join(bought, ["_u", "_i"], "left_anti"))

@@ -6,7 +6,10 @@ import math
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from martflow.plans import approx, models
+from martflow.sources.tables import read_table
 from support import data_dir, duck
 
 ROOT = data_dir("sf0.01")
@@ -103,3 +106,13 @@ def test_recommendations_exclude_bought_products(spark):
     got = recs.collect()
     assert got and all((r.CustomerID, r.ProductID) not in bought for r in got)
     assert max(r.rank for r in got) <= 10
+
+
+def test_every_customer_gets_as_many_recommendations_as_products_allow(spark):
+    bought = read_table(spark, ROOT, "order_lines").where("CustomerID IS NOT NULL AND ProductID IS NOT NULL")
+    n_products = bought.select("ProductID").distinct().count()
+    left = {r.CustomerID: n_products - r.n for r in
+            bought.groupBy("CustomerID").agg(F.countDistinct("ProductID").alias("n")).collect()}
+    got = {r.CustomerID: r["count"] for r in
+           models.product_recommendations(spark, ROOT, per_customer=3).groupBy("CustomerID").count().collect()}
+    assert got == {customer: min(3, n) for customer, n in left.items() if n}
