@@ -32,9 +32,26 @@ def n_symbols(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("bigint")
 
 
+def n_table_bars(text: Column) -> Column:
+    """Single bars that part the cells of a table: three neighbouring lines or more have equally many.
+
+    Two lines of words joined by bars agree by chance now and then, so they are no table yet.
+    """
+    def in_rows(bars: Column) -> Column:
+        def same(n: Column, i: Column, *steps: int) -> Column:
+            return reduce(Column.__and__, [F.get(bars, i + step) == n for step in steps])
+
+        rows = F.filter(bars, lambda n, i: same(n, i, -2, -1) | same(n, i, -1, 1) | same(n, i, 1, 2))
+        return F.aggregate(rows, F.lit(0), lambda total, n: total + n)
+
+    bars = F.transform(lines(text), lambda line: F.regexp_count(line, F.lit(r"(?<!\|)\|(?!\|)")))
+    # A one-element array binds the counts to a name, so that each line is searched once.
+    return F.when(F.contains(text, F.lit("|")), F.get(F.transform(F.array(bars), in_rows), F.lit(0))).otherwise(F.lit(0))
+
+
 def n_stray_symbols(text: Column) -> Column:
-    """Symbols without single bars, which separate the columns of a table; a run of bars counts once."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&<>]|\|{2,}")), F.lit(0))
+    """Symbols other than the bars between a table's cells."""
+    return n_symbols(text) - n_table_bars(text)
 
 
 def n_repeated_lines(text: Column) -> Column:

@@ -143,10 +143,13 @@ def test_boilerplate_lines_go_from_their_site_only(spark):
 
 
 def test_tables_pass_the_symbol_rule_and_symbol_noise_does_not(spark):
-    """Both texts are made up: the same words as table cells and with stray symbols behind them."""
+    """All texts are made up: the same words as a table's cells, joined by bars in uneven lines, and with stray symbols."""
     names = [f"cell{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80)]
-    texts = spark.createDataFrame([(1, " | ".join(names)), (2, "$$$ ".join(names)), (3, " ||| ".join(names))],
-                                  "doc_id bigint, text string")
+    table = "\n".join(f"| {' | '.join(names[i:i + 8])} |" for i in range(0, 80, 8))
+    uneven = "\n".join(" | ".join(names[a:b]) for a, b in ((0, 30), (30, 60), (60, 80)))
+    texts = spark.createDataFrame(
+        [(1, table), (2, "$$$ ".join(names)), (3, " ||| ".join(names)), (4, " | ".join(names)), (5, uneven),
+         (6, table.replace("|", "||"))], "doc_id bigint, text string")
     assert [r.doc_id for r in keep_good_documents(texts).collect()] == [1]
 
 
