@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.bpe import encode_documents, tokenizer_definition
 from martflow.llm.jaccard_join import jaccard_components
-from martflow.llm.line_dedup import drop_boilerplate_lines
+from martflow.llm.line_dedup import MIXED_SITES_RATIO, drop_boilerplate_lines
 from martflow.llm.mixing import mix_sources
 from martflow.llm.quality import keep_good_documents
 from martflow.llm.texts import count_words
@@ -26,8 +26,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their source's boilerplate lines; ``n_chars`` follows the text."""
-    return (drop_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Documents without boilerplate lines of their source or of all; ``n_chars`` follows the text."""
+    return (drop_boilerplate_lines(docs, max_overall=MIXED_SITES_RATIO).withColumn("n_chars", F.length("text").cast("bigint"))
             .select(*docs.columns))
 
 

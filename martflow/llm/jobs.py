@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from martflow.llm.bpe import token_digests, tokenizer_definition
 from martflow.llm.embedding_dedup import embedding_components
 from martflow.llm.jaccard_join import jaccard_components
-from martflow.llm.line_dedup import drop_boilerplate_lines
+from martflow.llm.line_dedup import MIXED_SITES_RATIO, drop_boilerplate_lines
 from martflow.llm.mixing import mix_sources
 from martflow.llm.quality import quality_report
 from martflow.llm.sharding import shard_documents
 from martflow.llm.substring_dedup import remove_repeated_strings
-from martflow.llm.texts import count_words
+from martflow.llm.texts import count_words, page_text
 from martflow.llm.token_files import read_token_files, write_token_files
+from martflow.llm.url_filters import url_host
 from martflow.session import scratch_root
 
 
@@ -29,8 +30,15 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boilerplate_free_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that over a tenth of its source's documents share."""
-    return drop_boilerplate_lines(_table(spark, root, "documents"), "source", "text")
+    """Every document and every web page's text without boilerplate lines.
+
+    A page's site is its URL's host, given as ``source``.  Documents name no
+    site, so lines that many documents of all sources share go as well.
+    """
+    docs = drop_boilerplate_lines(_table(spark, root, "documents"), max_overall=MIXED_SITES_RATIO)
+    pages = _table(spark, root, "pages").select("page_id", url_host(F.col("url")).alias("source"),
+                                                page_text(F.col("html")).alias("text"))
+    return docs.unionByName(drop_boilerplate_lines(pages), allowMissingColumns=True)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -30,12 +30,17 @@ def validity_intervals(events: DataFrame) -> DataFrame:
             .select("pattern", "category", F.col("at").alias("valid_from"), "valid_to"))
 
 
+def url_host(url: Column) -> Column:
+    """The host in lower case, without user and port; empty for a malformed URL."""
+    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+
+
 def url_keys(url: Column) -> Column:
     """Every pattern that covers a URL: its host and parent domains, and the host with each leading path.
 
     ``http://a.b.com/x/y`` gives ``a.b.com``, ``b.com``, ``com``, ``a.b.com/x`` and ``a.b.com/x/y``.
     """
-    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    host = url_host(url)
     path = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),

@@ -19,6 +19,7 @@ from martflow.llm.bpe import ByteBpe, encode_documents, token_digests, tokenizer
 from martflow.llm.chunks import cut_pieces, encode_texts, slices
 from martflow.llm.embedding_dedup import embedding_components
 from martflow.llm.jaccard_join import jaccard_components
+from martflow.llm.jobs import boilerplate_free_documents
 from martflow.llm.line_dedup import drop_boilerplate_lines
 from martflow.llm.mixing import mix_sources
 from martflow.llm.quality import keep_good_documents, quality_report
@@ -142,6 +143,28 @@ def test_boilerplate_lines_go_from_their_site_only(spark):
     assert got[9].text == "home | login" and got[10].text is None and len(got) == 11
 
 
+def test_lines_that_all_sources_share_go_from_each(spark):
+    """Made-up texts: a notice on few texts of any source, and one text with many copies."""
+    rows = [(i, f"text {i}" + "\nall rights" * (i % 20 == i // 20), f"s{i % 20}") for i in range(400)]
+    rows += [(400 + i, "copied", f"s{i % 20}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert drop_boilerplate_lines(docs).where("n_dropped > 0").count() == 0
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(docs, max_overall=0.005).collect()}
+    assert got == {i: text.replace("\nall rights", "") for i, text, _ in rows}
+
+
+def test_page_lines_go_by_host(spark, tmp_path):
+    """The pages are made up."""
+    html = "<html><script>x='<p>'</script><ul><li><a href='/'>Home</a></li></ul><p>story\n<b>{}</b> &amp; more</p><!-- <p> --></html>"
+    pages = [(i, f"https://{'a.com' if i < 9 else 'b.com'}/{i}", html.format(i)) for i in range(10)] + [(10, None, None)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(1, "own text", "s")], "doc_id bigint, text string, source string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    got = {(r.doc_id, r.page_id): r.text for r in boilerplate_free_documents(spark, str(tmp_path)).collect()}
+    assert got == {(1, None): "own text", **{(None, i): f"story {i} & more" for i in range(9)},
+                   (None, 9): "Home\nstory 9 & more", (None, 10): None}
+
+
 def test_tables_pass_the_symbol_rule_and_symbol_noise_does_not(spark):
     """All texts are made up: the same words as a table's cells, joined by bars in uneven lines, and with stray symbols."""
     names = [f"cell{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(80)]
