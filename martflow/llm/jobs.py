@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.llm.alignment import align_tokens
 from martflow.llm.bpe import token_digests, tokenizer_definition
 from martflow.llm.embedding_dedup import embedding_components
 from martflow.llm.jaccard_join import jaccard_components
+from martflow.llm.lexical_search import rank_documents
 from martflow.llm.line_dedup import MIXED_SITES_RATIO, drop_boilerplate_lines
 from martflow.llm.mixing import mix_sources
 from martflow.llm.quality import quality_report
@@ -16,6 +21,7 @@ from martflow.llm.substring_dedup import remove_repeated_strings
 from martflow.llm.texts import count_words, page_text
 from martflow.llm.token_files import read_token_files, write_token_files
 from martflow.llm.url_filters import url_host
+from martflow.llm.warc import archived_pages, read_warc, write_warc
 from martflow.session import scratch_root
 
 
@@ -76,3 +82,21 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-identical embeddings that each vector belongs to."""
     return embedding_components(_table(spark, root, "embeddings"), min_cosine=0.98)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked or related text."""
+    return rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def archived_web_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every web page to WARC archives, each payload once, and return what the archives hold."""
+    path = scratch_root(spark, "warc")
+    write_warc(_table(spark, root, "pages"), path, fetched="2024-01-01T00:00:00Z")
+    return archived_pages(read_warc(spark, path, with_payload=False))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary line up in every document."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return align_tokens(_table(spark, root, "documents"), tokenizer_definition("byte_bpe_50k.json"), model)
