@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.session import scratch_root
+
 #: Equal payloads of at least this many bytes are stored once.
 MIN_SHARED_BYTES = 100
 #: Archives are cut so that they hold about this many bytes; one is read as a whole by one task.
@@ -72,6 +74,10 @@ def write_warc(pages: DataFrame, path: str, fetched: str, id_col: str = "page_id
     sized = rows.withColumn("size", F.octet_length("html")).withColumn("digest", F.sha2(F.col("html").cast("binary"), 256))
     shared = (sized.where(F.col("size") >= MIN_SHARED_BYTES).groupBy(F.col("digest").alias("_digest"))
               .agg(F.min("page").alias("_first"), F.count("*").alias("_pages")).where("_pages > 1"))
+    # Once written, its size is known: Spark then broadcasts it, or shuffles the pages if it is too large for that.
+    shared_path = scratch_root(pages.sparkSession, "shared-payloads")
+    shared.write.parquet(shared_path)
+    shared = pages.sparkSession.read.parquet(shared_path)
     linked = sized.join(shared, F.col("digest") == F.col("_digest"), "left")
     again = F.coalesce(~F.col("page").eqNullSafe(F.col("_first")) & F.col("_first").isNotNull(), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK" + LINE),
