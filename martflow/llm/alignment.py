@@ -25,11 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.bpe import byte_characters
-from martflow.llm.chunks import MEMORY, cut, gather, slices, split_runs
+from martflow.llm.chunks import cut, gather, slices, split_runs
 from martflow.session import scratch_root
 
 #: Pairs of ids whose counts are sent to the tasks in one pass; about 40 MB.
 PAIRS_PER_PASS = 2_000_000
+#: Bytes of text aligned together, unless one text is longer: its tables take about a hundred times as much.
+SLICE_BYTES = 2_000_000
+#: Chunks remembered per worker, about 350 bytes each; the memory starts afresh when it is full.
+MEMORY = 400_000
 #: Chunks encoded as one text.
 GROUP = 500
 #: The character that stands for a space in pieces.
@@ -211,7 +215,7 @@ def align_texts(docs: DataFrame, definition: str, model: bytes, id_col: str, tex
         codec = _sides(*shipped.value)
         for batch in batches:
             start = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 found = align_batch(texts, *codec).add_column(0, "doc_id", batch.column("doc_id").slice(start, len(texts)))
                 yield from found.cast(ARROW_ALIGNED).combine_chunks().to_batches()
                 start += len(texts)

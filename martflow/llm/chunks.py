@@ -46,11 +46,11 @@ def split_runs(values: np.ndarray, lengths: np.ndarray) -> list[bytes]:
     return [data[a:b] for a, b in zip((ends - 4 * lengths).tolist(), ends.tolist(), strict=True)]
 
 
-def slices(texts: pa.Array) -> list[pa.Array]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[pa.Array]:
     """Cut a column of texts into parts of bounded bytes; null texts become empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    part = (offsets[:-1] - offsets[:1]) // SLICE_BYTES
+    part = (offsets[:-1] - offsets[:1]) // size
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     return [texts.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a]
 
