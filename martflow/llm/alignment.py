@@ -34,6 +34,8 @@ PAIRS_PER_PASS = 2_000_000
 SLICE_BYTES = 2_000_000
 #: Chunks remembered per worker, about 350 bytes each; the memory starts afresh when it is full.
 MEMORY = 400_000
+#: Documents whose linked pairs are counted together.
+ROWS = 1000
 #: Chunks encoded as one text.
 GROUP = 500
 #: The character that stands for a space in pieces.
@@ -224,11 +226,18 @@ def align_texts(docs: DataFrame, definition: str, model: bytes, id_col: str, tex
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text")).mapInArrow(run, ALIGNED)
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of few enough for the tables made of their lists."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """Per pair of ids (a, b): the number of documents that link it, and whether no other pair of ``a`` has more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small_batches(batches):
             pairs = pa.table({name: batch.column(name).flatten() for name in ("a", "b")})
             part = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             yield from part.rename_columns(["a", "b", "docs"]).combine_chunks().to_batches()
@@ -247,7 +256,7 @@ def _add_counts(rows: DataFrame, pairs: pa.Table) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, docs, best = shipped.value
-        for batch in batches:
+        for batch in _small_batches(batches):
             a, b, n = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("a", "b", "n"))
             wanted = a << 32 | b
             at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
