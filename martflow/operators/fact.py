@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions import calendar, labels, money
-from martflow.schemas import BUSINESS_COLUMNS, BUSINESS_NAMES
+from martflow.schemas import BUSINESS_COLUMNS
 
 
 def product_vendor_dimension(products: DataFrame, subcategories: DataFrame,
@@ -175,7 +175,3 @@ def build_sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame
     totals = order_totals(lines, customers, pv)
     rows = with_shares(rows, totals, "OrderId", "TaxAmt", "Freight", "_value")
     return derive_fact_columns(rows, carry)
-
-
-def fact_business_columns() -> list[str]:
-    return list(BUSINESS_NAMES)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martflow.session import scratch_root
 from martflow.sources import csvlines, landing, staging
 from martflow.sources.tables import read_table, write_table
+from martflow.sources.warehouse import Warehouse
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
@@ -51,20 +52,21 @@ def reload_modified_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _load_one(spark: SparkSession, root: str, table: str,
               staging_root: str | None) -> DataFrame:
-    path = staging_root or scratch_root(spark, "staging")
-    typed, status, _, _ = staging.load_table_from_landing(spark, _landing(spark, root), table, path)
-    return typed
+    """The table after loading its winning extract; if that is rejected or missing, it stays as it was."""
+    warehouse = Warehouse(spark, staging_root or scratch_root(spark, "staging"))
+    staging.import_lines(warehouse, _landing(spark, root), [table])
+    return warehouse.read(table)
 
 
 def load_staging_orders(spark: SparkSession, root: str,
                         staging_root: str | None = None) -> DataFrame:
-    """The Orders staging table loaded from its winning extract (empty if none or rejected)."""
+    """The Orders staging table loaded from its winning extract (as it was if none or rejected)."""
     return _load_one(spark, root, "Orders", staging_root)
 
 
 def load_staging_products(spark: SparkSession, root: str,
                           staging_root: str | None = None) -> DataFrame:
-    """The Products staging table loaded from its winning extract (empty if none or rejected)."""
+    """The Products staging table loaded from its winning extract (as it was if none or rejected)."""
     return _load_one(spark, root, "Products", staging_root)
 
 

@@ -16,19 +16,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.operators.ranking import add_running_totals
 from martflow.plans.customer_reports import RFM_AS_OF
 from martflow.plans.sales_reports import category_reach, revenue_lines
-from martflow.session import checkpoint_dir
+from martflow.session import checkpoint_dir, scratch_root
 from martflow.sources.tables import read_table
 
 SEGMENTS = 5
@@ -116,7 +117,8 @@ def late_shipment_model(spark: SparkSession, root: str,
                         holdout_from: str = MODEL_HOLDOUT_FROM) -> DataFrame:
     """Held-out quality of a late-shipment classifier trained on earlier orders.
 
-    One row per split: rows, late share, area under ROC and accuracy at 0.5.
+    One row per split: rows, late share, area under ROC, accuracy at 0.5, and the log loss of the
+    model and of always saying the training rows' late share.
     """
     checkpoint_dir(spark)
     data = _line_features(spark, root).checkpoint()
@@ -134,18 +136,32 @@ def late_shipment_model(spark: SparkSession, root: str,
     cutoff = F.lit(holdout_from).cast("date")
     train = data.where(F.col("OrderDate") < cutoff)
     test = data.where(F.col("OrderDate") >= cutoff)
-    model = Pipeline(stages=stages).fit(train)
+    # A fitted model keeps its training summary, and with it the session, which can't be
+    # sent to tasks once the session has observed a query.  A saved copy has none.
+    path = scratch_root(spark, "late-shipment-model")
+    Pipeline(stages=stages).fit(train).write().save(path)
+    model = PipelineModel.load(path)
+    base = train.agg(F.avg("label")).first()[0]
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     rows = []
     for name, part in [("train", train), ("holdout", test)]:
         scored = model.transform(part)
         stats = scored.agg(F.count("*").alias("n"), F.avg("label").alias("late"),
                            F.avg((F.col("prediction") == F.col("label")).cast("double"))
-                           .alias("acc")).first()
+                           .alias("acc"),
+                           log_loss(vector_to_array("probability")[1]).alias("loss"),
+                           log_loss(F.lit(base)).alias("base_loss")).first()
         auc = evaluator.evaluate(scored) if stats["n"] else None
-        rows.append((name, int(stats["n"]), stats["late"], auc, stats["acc"]))
+        rows.append((name, int(stats["n"]), stats["late"], auc, stats["acc"], stats["loss"], stats["base_loss"]))
     return spark.createDataFrame(
-        rows, "split string, rows bigint, late_share double, auc double, accuracy double")
+        rows, "split string, rows bigint, late_share double, auc double, accuracy double, log_loss double, "
+              "base_log_loss double")
+
+
+def log_loss(probability: Column) -> Column:
+    """Mean negative log-likelihood of ``label`` under the stated probability of 1."""
+    of_label = F.when(F.col("label") == 1, probability).otherwise(1 - probability)
+    return F.avg(-F.ln(F.greatest(of_label, F.lit(1e-15))))
 
 
 def dense_ids(keys: DataFrame, key: str, name: str) -> DataFrame:

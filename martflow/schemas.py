@@ -116,3 +116,19 @@ HISTORY_DDL = (
 PROCEDURES_DDL = "procedure_name string, procedure_owner string, procedure_definition string"
 
 LANDING_LINES_DDL = "file_path string, modified_at timestamp_ntz, line_no bigint, line string"
+
+FACT_DDL = ", ".join(["SalesOrderDetailID bigint"] + [f"{n} {t}" for n, t in BUSINESS_COLUMNS] + ["occ bigint"])
+
+KEY_MAP_DDL = "OrderId bigint, SalesOrderDetailID bigint, VendorID bigint, occ bigint, SeqNo bigint"
+
+RUN_LOG_DDL = "run_at timestamp_ntz, step_no bigint, step_name string, status string, rows_out bigint"
+
+# Every table that the refresh keeps between runs: the twelve warehouse tables, then its own two.
+WAREHOUSE_TABLES: dict[str, str] = {
+    **{name: ddl for name, (_, _, ddl) in STAGING_TABLES.items()},
+    "SalesFact": FACT_DDL,
+    "TargetTable": TARGET_DDL,
+    "AuditTable": AUDIT_DDL,
+    "KeyMap": KEY_MAP_DDL,
+    "RunLog": RUN_LOG_DDL,
+}

@@ -1,84 +1,78 @@
 """Reading the extracts straight from CSV files in a landing folder.
 
-The two dialects map onto Spark's CSV reader: ``plain`` turns quoting off (a
-NUL quote character), so quote marks stay in the value; ``quoted`` lets a field
-in double quotes contain commas, with a doubled quote as escape.  The header
-line of each file is skipped and fields bind to the staging schema by
-position.  Every field is read as text and converted with the same rules as
-landing lines; a row whose field count differs from the schema is caught in
-Spark's corrupt-record column.  A file is accepted only if every row converts.
+In ``plain`` files every line is a record, so Spark splits large ones between
+tasks.  In ``quoted`` files, which hold the smaller product and vendor extracts,
+an enclosed field may hold line breaks, so a file is cut into records as a
+whole.  From there on the same rules apply as to landing lines, but for
+an enclosed empty field, which is empty text here.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from martflow.schemas import STAGING_TABLES, staging_schema
+from martflow.schemas import STAGING_TABLES
 from martflow.sources import csvlines, landing
-from martflow.sources.staging import STAGING_REPORT_DDL, staging_path
-from martflow.sources.tables import table_exists, write_table
+from martflow.sources.staging import load_status, load_tables, parse_lines
+from martflow.sources.tables import table_exists
+from martflow.sources.warehouse import Warehouse
 
 CORRUPT = "_corrupt_record"
-QUOTE_OFF = "\u0000"
-
-
-def read_csv(spark: SparkSession, paths: list[str] | str, table: str) -> DataFrame:
-    """Raw text fields of ``table``'s extract files, plus the corrupt-record column and file path."""
-    _, dialect, _ = STAGING_TABLES[table]
-    schema = staging_schema(table)
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                               + [T.StructField(CORRUPT, T.StringType())])
-    reader = (spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT).option("emptyValue", "")
-              .option("quote", '"' if dialect == "quoted" else QUOTE_OFF).option("escape", '"'))
-    return reader.csv(paths).withColumn("_file", F.col("_metadata.file_path"))
-
-
-def typed_load(raw: DataFrame, table: str) -> DataFrame:
-    """Typed staging columns plus ``_reason`` (NULL when the row converts completely)."""
-    schema = staging_schema(table)
-    fields = {f.name: F.col(f.name) for f in schema.fields}
-    typed = [csvlines.convert_field(fields[f.name], f.dataType).alias(f.name) for f in schema.fields]
-    reason = csvlines.value_reason(fields, schema, F.col(CORRUPT).isNotNull())
-    return raw.select(*typed, reason.alias("_reason"), "_file")
+#: A character that no extract holds, so that each line is one field.
+NO_CHARACTER = "\u0001"
+FILE_REPORT_DDL = ("table_name string, file_path string, modified_at timestamp_ntz, bytes bigint, rows_loaded bigint, "
+                   "status string")
+
+
+def read_records(spark: SparkSession, path: str, dialect: str) -> DataFrame:
+    """The records of a file after its header as ``line``, without empty ones."""
+    if dialect == "plain":
+        rows = (spark.read.schema(f"line string, {CORRUPT} string").option("header", True).option("lineSep", "\n")
+                .option("sep", NO_CHARACTER).option("quote", "\u0000").option("columnNameOfCorruptRecord", CORRUPT).csv(path))
+        lines = rows.select(F.coalesce(CORRUPT, "line").alias("line"))
+    else:
+        records = csvlines.whole_records(csvlines.clean_line(F.col("value")))
+        lines = spark.read.text(path, wholetext=True).select(
+            F.explode(F.slice(records, F.lit(2), F.greatest(F.size(records), F.lit(1)))).alias("line"))
+    return lines.select(csvlines.strip_carriage_returns(F.col("line")).alias("line")).where("line <> ''")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files under ``folder``: path below it, modification time and size; no content is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.[cC][sS][vV]").load(folder))
+    base = folder.rstrip("/").partition("://")[2].partition("/")[2] if "://" in folder else folder.strip("/")
+    below = F.expr(f"substr(path, locate('{base}', path) + {len(base)})")
+    return files.select(below.alias("file_path"), F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+                        F.col("length").alias("bytes"))
 
 
 def newest_files(spark: SparkSession, folder: str, marker: str = landing.DATA_MARKER) -> DataFrame:
-    """Per base name, the newest CSV file under ``folder`` whose path holds the marker.
-
-    Lists files with the binary-file source without reading their content.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
-             .select(F.col("path").alias("file_path"),
-                     F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
-             .where(F.col("file_path").contains(marker)))
-    return landing.newest(files, landing.base_name(F.col("file_path")), "base_name")
+    """Per staging table, the newest of its extract files under ``folder`` whose path holds the marker."""
+    files = list_files(spark, folder)
+    winners = landing.staging_candidates(files, {t: name for t, (name, _, _) in STAGING_TABLES.items()}, marker)
+    return winners.join(files, ["file_path", "modified_at"])
 
 
-def import_folder(spark: SparkSession, folder: str, staging_root: str) -> DataFrame:
+def import_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """Refresh the staging tables from the newest extract files in ``folder``.
 
-    Same report and the same all-or-nothing rule as the landing-line import.
+    A single bad record rejects its file and leaves the table as it was.
+    Returns one row per staging table with the file, its time and size, rows loaded and
+    LOADED / REJECTED / MISSING.
     """
-    winners = {r.base_name.lower(): r.file_path for r in newest_files(spark, folder).collect()}
-    report = []
-    for table, (fname, _, _) in STAGING_TABLES.items():
-        path = winners.get(f"{fname}.csv")
-        if path is None:
-            report.append((table, None, None, "MISSING"))
-            continue
-        typed = typed_load(read_csv(spark, path, table), table)
-        stats = typed.agg(F.count("*").alias("n"),
-                          F.count_if(F.col("_reason").isNotNull()).alias("bad")).first()
-        if stats["bad"]:
-            report.append((table, path, None, "REJECTED"))
-            continue
-        write_table(typed.drop("_reason", "_file"), staging_path(staging_root, table), mode="overwrite")
-        report.append((table, path, int(stats["n"]), "LOADED"))
-    return spark.createDataFrame(report, STAGING_REPORT_DDL)
+    spark = warehouse.spark
+    files = {r.table_name: r for r in newest_files(spark, folder).collect()}
+    loaded = load_tables(warehouse, {
+        table: parse_lines(read_records(spark, folder.rstrip("/") + r.file_path, STAGING_TABLES[table][1]), table, keep_empty=True)
+        for table, r in files.items()})
+    rows = []
+    for table in STAGING_TABLES:
+        file = files.get(table)
+        found = (file.file_path, file.modified_at, file.bytes) if file else (None, None, None)
+        rows.append((table, *found, loaded.get(table), load_status(table, loaded)))
+    return spark.createDataFrame(rows, FILE_REPORT_DDL)
 
 
 def stream_new_files(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,

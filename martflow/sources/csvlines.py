@@ -22,9 +22,14 @@ from pyspark.sql import types as T
 DATE_FORMATS = ["yyyy-MM-dd", "M/d/yyyy"]
 NULL_TOKENS = ["", "\\N"]
 
-# A field after its comma: wholly enclosed in quotes, where a doubled quote stands
-# for one, or else plain text up to the next comma, in which quotes mean nothing.
-_QUOTED_FIELD = ',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+# A field wholly enclosed in quotes, where a doubled quote stands for one.  Any other
+# field is plain text, in which quotes mean nothing.
+_ENCLOSED = r'"(?:[^"]++|"")*+"'
+# A field after its comma.
+_QUOTED_FIELD = f",({_ENCLOSED}(?=,|$)|[^,]*+)"
+# A record of a whole file, in which enclosed fields may hold line breaks.
+_FILE_FIELD = rf"(?:{_ENCLOSED}(?=,|\r*(?:\n|\z))|[^,\n]*+)"
+_FILE_RECORD = rf"({_FILE_FIELD}(?:,{_FILE_FIELD})*+\r*+)(?:\n|\z)"
 
 
 def clean_line(line: Column) -> Column:
@@ -36,8 +41,16 @@ def strip_carriage_returns(line: Column) -> Column:
     return F.regexp_replace(line, "\r+$", "")
 
 
-def split_fields(line: Column, dialect: str) -> Column:
-    """The line's fields as an array of strings (raw, before NULL handling)."""
+def whole_records(content: Column) -> Column:
+    """The records of a whole ``quoted`` file, header included, as an array."""
+    return F.regexp_extract_all(content, F.lit(_FILE_RECORD), F.lit(1))
+
+
+def split_fields(line: Column, dialect: str, keep_empty: bool = False) -> Column:
+    """The line's fields as an array of strings (raw, before NULL handling).
+
+    With ``keep_empty``, missing fields are NULL already, and an enclosed empty one is empty text.
+    """
     if dialect == "plain":
         return F.split(line, ",", -1)
     parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_QUOTED_FIELD), F.lit(1))
@@ -45,7 +58,8 @@ def split_fields(line: Column, dialect: str) -> Column:
     def unquote(field: Column) -> Column:
         enclosed = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
         inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        bare = F.when(~_is_null_token(field), field) if keep_empty else field
+        return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(bare)
 
     return F.transform(parts, unquote)
 
@@ -54,9 +68,9 @@ def _is_null_token(raw: Column) -> Column:
     return raw.isin(*NULL_TOKENS)
 
 
-def convert_field(raw: Column, dtype: T.DataType) -> Column:
+def convert_field(raw: Column, dtype: T.DataType, keep_empty: bool = False) -> Column:
     """The typed value of one raw field (NULL for a NULL token or a failed conversion)."""
-    value = F.when(~_is_null_token(raw), raw)
+    value = raw if keep_empty else F.when(~_is_null_token(raw), raw)
     if isinstance(dtype, T.StringType):
         return value
     if isinstance(dtype, T.DateType):
@@ -70,8 +84,8 @@ def field_is_bad(raw: Column, dtype: T.DataType) -> Column:
     return raw.isNotNull() & ~_is_null_token(raw) & convert_field(raw, dtype).isNull()
 
 
-def typed_columns(fields: Column, schema: T.StructType) -> list[Column]:
-    return [convert_field(F.get(fields, i), f.dataType).alias(f.name)
+def typed_columns(fields: Column, schema: T.StructType, keep_empty: bool = False) -> list[Column]:
+    return [convert_field(F.get(fields, i), f.dataType, keep_empty).alias(f.name)
             for i, f in enumerate(schema.fields)]
 
 
@@ -82,13 +96,3 @@ def line_reason(fields: Column, schema: T.StructType) -> Column:
         reason = reason.when(field_is_bad(F.get(fields, i), f.dataType),
                              F.lit(f"BAD_VALUE:{f.name}"))
     return reason
-
-
-def value_reason(raw: dict[str, Column], schema: T.StructType,
-                 field_count_bad: Column | None = None) -> Column:
-    """Like :func:`line_reason`, for fields already split into named string columns."""
-    reason = F.when(field_count_bad if field_count_bad is not None else F.lit(False),
-                    F.lit("FIELD_COUNT"))
-    for f in schema.fields:
-        reason = reason.when(field_is_bad(raw[f.name], f.dataType), F.lit(f"BAD_VALUE:{f.name}"))
-    return reason

@@ -1,51 +1,40 @@
-"""Loading landing CSV extracts into the typed staging tables.
+"""Loading CSV extracts into the typed staging tables.
 
-A staging table is replaced only by a file that converts completely: every
-data line is checked first (field count and every value), and a single bad
-line rejects the whole file, leaving the table as it was.  An accepted file
-overwrites its table in full.
+A staging table is replaced only by a file that converts completely: its rows
+are written aside, every line is checked there (field count and every value),
+and a single bad line rejects the whole file.  The accepted tables are then
+published together, so a run that dies leaves all tables as they were.
 """
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.schemas import STAGING_TABLES, staging_schema
-from martflow.sources import csvlines, landing
 from martflow.session import checkpoint_dir
-from martflow.sources.tables import empty_table, read_or_empty, write_table
+from martflow.sources import csvlines, landing
+from martflow.sources.warehouse import Warehouse
 
 STAGING_REPORT_DDL = "table_name string, file_path string, rows_loaded bigint, status string"
 
 
-def staging_path(staging_root: str, table: str) -> str:
-    return os.path.join(staging_root, f"{table}.parquet")
-
-
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
+def parse_lines(lines: DataFrame, table: str, keep_empty: bool = False) -> DataFrame:
     """Typed rows of ``table`` plus ``_reason`` (NULL when the line converts)."""
     _, dialect, _ = STAGING_TABLES[table]
     schema = staging_schema(table)
-    fields = csvlines.split_fields(F.col("line"), dialect)
+    keep_empty = keep_empty and dialect == "quoted"
+    fields = csvlines.split_fields(F.col("line"), dialect, keep_empty)
     return lines.select("*", fields.alias("_fields")).select(
         *[c for c in lines.columns],
-        *csvlines.typed_columns(F.col("_fields"), schema),
+        *csvlines.typed_columns(F.col("_fields"), schema, keep_empty),
         csvlines.line_reason(F.col("_fields"), schema).alias("_reason"))
 
 
-def create_staging_tables(spark: SparkSession, staging_root: str) -> None:
-    """Create every staging table empty, with its declared schema."""
-    for table in STAGING_TABLES:
-        write_table(empty_table(spark, staging_schema(table)), staging_path(staging_root, table),
-                    mode="overwrite")
-
-
 def read_staging(spark: SparkSession, staging_root: str, table: str) -> DataFrame:
-    return read_or_empty(spark, staging_path(staging_root, table), staging_schema(table))
+    return Warehouse(spark, staging_root).read(table)
 
 
 def winning_lines(landing_lines: DataFrame, tables: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -57,76 +46,51 @@ def winning_lines(landing_lines: DataFrame, tables: list[str]) -> tuple[DataFram
     return winners, landing.data_lines(lines)
 
 
-def load_table_from_landing(spark: SparkSession, landing_lines: DataFrame, table: str,
-                            staging_root: str | None = None) -> tuple[DataFrame, str, str | None, int]:
-    """Convert the winning file of ``table``; write it if every line converts.
+def load_tables(warehouse: Warehouse, parsed: dict[str, DataFrame]) -> dict[str, int | None]:
+    """Replace each table by its parsed rows if all of them convert; returns rows loaded, None if rejected.
 
-    Returns (typed rows or an empty table, status, file_path, rows).  Status is
-    LOADED, REJECTED or MISSING.
+    The tables are independent jobs; submitting them together lets the
+    scheduler run them side by side.
     """
-    schema = staging_schema(table)
-    winners, lines = winning_lines(landing_lines, [table])
-    winner = winners.collect()
-    if not winner:
-        return empty_table(spark, schema), "MISSING", None, 0
-    parsed = parse_lines(lines, table)
-    stats = parsed.agg(F.count("*").alias("n"),
-                       F.count_if(F.col("_reason").isNotNull()).alias("bad")).first()
-    path = winner[0]["file_path"]
-    if stats["bad"] > 0:
-        return empty_table(spark, schema), "REJECTED", path, 0
-    typed = parsed.select(*[f.name for f in schema.fields])
-    if staging_root is None:
-        return typed, "LOADED", path, stats["n"]
-    target = staging_path(staging_root, table)
-    write_table(typed, target, mode="overwrite")
-    return spark.read.schema(schema).parquet(target), "LOADED", path, stats["n"]
-
-
-def import_staging_tables(spark: SparkSession, landing_lines: DataFrame,
-                          staging_root: str) -> DataFrame:
-    """Refresh all nine staging tables from their winning landing files.
-
-    All files are validated in one pass over the winning lines; accepted
-    tables are then overwritten one by one.  Returns one row per table with
-    the file used, rows loaded and LOADED / REJECTED / MISSING.
+
+    def load(table: str) -> tuple[int | None, dict]:
+        rows = parsed[table]
+        folders = warehouse.write(table, rows, keep=("_reason",))
+        n, bad = warehouse.written(folders).agg(F.count("*"), F.count("_reason")).first()
+        return (None if bad else n), folders
+
+    with ThreadPoolExecutor(max_workers=max(1, len(parsed))) as pool:
+        loaded = dict(zip(parsed, pool.map(load, parsed), strict=True))
+    accepted = {table: folders for table, (n, folders) in loaded.items() if n is not None}
+    if accepted:
+        warehouse.publish(accepted)
+    return {table: n for table, (n, _) in loaded.items()}
+
+
+def import_lines(warehouse: Warehouse, landing_lines: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Refresh staging tables (all nine unless named) from their winning landing files.
+
+    Returns one row per table with the file used, rows loaded and LOADED / REJECTED / MISSING.
     """
-    tables = list(STAGING_TABLES)
+    tables = tables or list(STAGING_TABLES)
     winners, lines = winning_lines(landing_lines, tables)
-    checkpoint_dir(spark)
+    checkpoint_dir(warehouse.spark)
     lines = lines.checkpoint(eager=True)
-    winner_rows = {r["table_name"]: r["file_path"] for r in winners.collect()}
-    checks = None
-    for table in winner_rows:
-        parsed = parse_lines(lines.where(F.col("table_name") == table), table)
-        one = parsed.agg(F.lit(table).alias("table_name"), F.count("*").alias("n"),
-                         F.count_if(F.col("_reason").isNotNull()).alias("bad"))
-        checks = one if checks is None else checks.unionByName(one)
-    verdicts = {r["table_name"]: (r["n"], r["bad"]) for r in checks.collect()} if checks else {}
-    report = {}
-    accepted = []
-    for table in tables:
-        if table not in winner_rows:
-            report[table] = (table, None, None, "MISSING")
-            continue
-        n, bad = verdicts.get(table, (0, 0))
-        if bad:
-            report[table] = (table, winner_rows[table], None, "REJECTED")
-            continue
-        accepted.append(table)
-        report[table] = (table, winner_rows[table], int(n), "LOADED")
-
-    def overwrite(table: str) -> None:
-        schema = staging_schema(table)
-        typed = parse_lines(lines.where(F.col("table_name") == table), table).select(
-            *[f.name for f in schema.fields])
-        write_table(typed, staging_path(staging_root, table), mode="overwrite")
-
-    # The accepted tables are independent jobs; submitting them together lets
-    # the scheduler run them side by side.
-    with ThreadPoolExecutor(max_workers=max(1, len(accepted))) as pool:
-        list(pool.map(overwrite, accepted))
-    return spark.createDataFrame([report[t] for t in tables], STAGING_REPORT_DDL)
+    paths = {r["table_name"]: r["file_path"] for r in winners.collect()}
+    loaded = load_tables(warehouse, {table: parse_lines(lines.where(F.col("table_name") == table), table) for table in paths})
+    return warehouse.spark.createDataFrame(
+        [(table, paths.get(table), loaded.get(table), load_status(table, loaded)) for table in tables], STAGING_REPORT_DDL)
+
+
+def load_status(table: str, loaded: dict[str, int | None]) -> str:
+    if table not in loaded:
+        return "MISSING"
+    return "REJECTED" if loaded[table] is None else "LOADED"
+
+
+def import_staging_tables(spark: SparkSession, landing_lines: DataFrame, staging_root: str) -> DataFrame:
+    """Refresh the nine staging tables under ``staging_root`` from their winning landing files."""
+    return import_lines(Warehouse(spark, staging_root), landing_lines)
 
 
 def quarantine_lines(landing_lines: DataFrame) -> DataFrame:

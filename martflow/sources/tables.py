@@ -54,8 +54,18 @@ def read_or_empty(spark: SparkSession, path: str, ddl: str | T.StructType) -> Da
     return empty_table(spark, ddl)
 
 
-def insert_select(df: DataFrame, path: str, ddl: str | T.StructType) -> str:
-    """Append ``df`` to the table at ``path`` with the table's declared schema.
+def subfolders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Names and paths of the folders in a folder; none if it doesn't exist."""
+    if not table_exists(spark, path):
+        return {}
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return {name: os.path.join(path, name) for name in names}
+
+
+def conform(df: DataFrame, ddl: str | T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of a declared schema, taken from ``df``, and the columns named by ``keep``.
 
     Columns are bound by name (case-insensitively); table columns the result
     lacks are filled with NULL, and values are cast to the declared types, so
@@ -68,4 +78,4 @@ def insert_select(df: DataFrame, path: str, ddl: str | T.StructType) -> str:
         source = present.get(field.name.lower())
         value = df[source] if source else F.lit(None)
         cols.append(value.cast(field.dataType).alias(field.name))
-    return write_table(df.select(*cols), path, mode="append")
+    return df.select(*cols, *keep)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import golden
+from martflow.schemas import STAGING_TABLES
 from martflow.sources import csv_files, staging
+from martflow.sources.warehouse import Warehouse
 
 
 def _write_folder(base: str, files: dict[str, str]) -> str:
@@ -23,7 +25,7 @@ def test_folder_import_matches_line_import(spark, tmp_dir):
     folder = _write_folder(tmp_dir, golden.FILES)
     from_files = os.path.join(tmp_dir, "from_files")
     from_lines = os.path.join(tmp_dir, "from_lines")
-    report = csv_files.import_folder(spark, folder, from_files)
+    report = csv_files.import_folder(Warehouse(spark, from_files), folder)
     assert {r.status for r in report.collect()} == {"LOADED"}
     staging.import_staging_tables(spark, golden.landing_frame(spark), from_lines)
     for table in ("Orders", "Products", "Vendors", "Employees"):
@@ -38,7 +40,7 @@ def test_folder_import_rejects_short_row(spark, tmp_dir):
     files["orders.csv"] = golden.FILES["orders.csv"] + "\n8,11"
     folder = _write_folder(tmp_dir, files)
     report = {r.table_name: r.status for r in
-              csv_files.import_folder(spark, folder, os.path.join(tmp_dir, "stg")).collect()}
+              csv_files.import_folder(Warehouse(spark, os.path.join(tmp_dir, "stg")), folder).collect()}
     assert report["Orders"] == "REJECTED" and report["Products"] == "LOADED"
 
 
@@ -54,16 +56,32 @@ def test_stream_new_files_takes_data_csv_only(spark, tmp_dir):
     assert all("\r" not in r.line for r in out.collect())
 
 
-def test_newest_file_wins_per_base_name(spark, tmp_dir):
-    base = os.path.join(tmp_dir, "up")
-    layout = {"Data/a/orders.csv": 100, "Data/b/orders.csv": 200, "data/c/orders.csv": 300,
-              "Data/b/products.CSV": 50, "Data/b/notes.txt": 400}
+def test_newest_file_wins_whatever_the_case_of_its_name(spark, tmp_dir):
+    base = os.path.join(tmp_dir, "Data-mount", "up")
+    layout = {"Data/a/orders.csv": 100, "Data/b/Orders.CSV": 200, "data/c/orders.csv": 300,
+              "Data/b/products.CSV": 50, "Data/b/notes.txt": 400, "Data/b/other.csv": 500}
     for rel, mtime in layout.items():
         path = os.path.join(base, rel)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w") as fh:
-            fh.write("h\n")
+            fh.write("h\n" + "x" * mtime)
         os.utime(path, (1_700_000_000 + mtime, 1_700_000_000 + mtime))
-    got = {r.base_name: r.file_path.split("/up/", 1)[1]
-           for r in csv_files.newest_files(spark, base).collect()}
-    assert got == {"orders.csv": "Data/b/orders.csv", "products.CSV": "Data/b/products.CSV"}
+    got = {r.table_name: (r.file_path, r.bytes) for r in csv_files.newest_files(spark, base).collect()}
+    assert got == {"Orders": ("/Data/b/Orders.CSV", 202), "Products": ("/Data/b/products.CSV", 52)}
+
+
+def test_quoted_files_hold_line_breaks_empty_text_and_stray_quotes(spark, tmp_dir):
+    """The vendor rows are made up, with every way of quoting that the extracts use."""
+    vendors = ('\ufeffVendorID,VendorName,AccountNumber,CreditRating,ActiveFlag\r\n'
+               '1,"Two\r\nlines, one ""name""",A1,2,1\r\n'
+               '\r\n'
+               '2,"",\\N,,yes\r\n'
+               '3,5" pipes,"A"3,1,0\n'
+               '4,,,3,"1"')
+    folder = _write_folder(tmp_dir, {"vendors.csv": vendors, "customers.csv": 'a,b,c,d\n1,"x",,"y, z"'})
+    warehouse = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    report = {r.table_name: r.status for r in csv_files.import_folder(warehouse, folder).collect()}
+    assert report == {**dict.fromkeys(STAGING_TABLES, "MISSING"), "Vendors": "LOADED", "Customers": "REJECTED"}
+    assert sorted(map(tuple, warehouse.read("Vendors").collect())) == [
+        (1, 'Two\r\nlines, one "name"', "A1", 2, True), (2, "", None, None, True),
+        (3, '5" pipes', '"A"3', 1, False), (4, None, None, 3, True)]

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from martflow.plans import approx, models
@@ -93,10 +94,15 @@ def test_segments_within_five_percent_of_best_kmeans(spark):
     assert _kmeans_cost(x, labels) <= 1.05 * _best_lloyd(x, 5)
 
 
-def test_late_shipment_model_scores_holdout(spark):
+def test_late_shipment_model_beats_the_base_rate(spark, tmp_dir):
+    """Also in a session that has observed a query before."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{tmp_dir}/observed")
+    assert seen.get["n"] == 3
     rows = {r.split: r for r in models.late_shipment_model(spark, ROOT).collect()}
     assert rows["holdout"].rows > 0 and rows["train"].rows > 0
-    assert 0.0 <= rows["holdout"].auc <= 1.0
+    assert rows["holdout"].auc > 0.5
+    assert rows["holdout"].log_loss < rows["holdout"].base_log_loss
 
 
 def test_recommendations_exclude_bought_products(spark):

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 import golden
 from martflow.functions.signature import row_hash, row_signature
-from martflow.operators import audit, merge
+from martflow.operators import audit, keys, merge
 from martflow.plans import pipeline
 from martflow.plans.inputs import fact_from_tables
-from martflow.schemas import LANDING_LINES_DDL, STAGING_SOURCE_TABLES
+from martflow.schemas import HISTORY_DDL, LANDING_LINES_DDL, PROCEDURES_DDL, STAGING_SOURCE_TABLES
 from martflow.sources import staging
+from martflow.sources.warehouse import Warehouse
 from martflow.streaming import landing_stream, order_stream
 
 NOW1 = "2024-02-01 00:00:00"
@@ -214,3 +215,50 @@ def test_stream_dedupe_matches_batch_distinct(spark, tmp_dir):
         spark.createDataFrame(part, lines.schema).coalesce(1).write.parquet(os.path.join(src, f"a{k}"))
     out = order_stream.stream_dedupe_order_lines(spark, src, os.path.join(tmp_dir, "dedupe"))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, lines.distinct().collect()))
+
+
+def test_runs_go_on_from_each_other_also_after_a_failed_one(spark, tmp_dir):
+    """Four runs; the third dies in its refresh step, on purpose."""
+    history = spark.createDataFrame([], HISTORY_DDL)
+    procedures = spark.createDataFrame([], PROCEDURES_DDL)
+    lines = golden.landing_frame(spark)
+
+    def run(hour: int) -> Warehouse:
+        warehouse = Warehouse(spark, tmp_dir)
+        pipeline.refresh_warehouse(warehouse, lambda: staging.import_lines(warehouse, lines), history, procedures,
+                                   f"2024-02-01 0{hour}:00:00")
+        return Warehouse(spark, tmp_dir)
+
+    def target(warehouse: Warehouse) -> list:
+        return sorted(map(tuple, warehouse.read("TargetTable").collect()))
+
+    first = target(run(0))
+    assert first and {r.EDH_DML_IND for r in Warehouse(spark, tmp_dir).read("TargetTable").collect()} == {"I"}
+    second = target(run(1))
+    assert [r[:2] for r in second] == [r[:2] for r in first]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pipeline, "refresh_target", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(2)
+    failed = Warehouse(spark, tmp_dir)
+    assert target(failed) == second and failed.read("Orders").count() == 9
+    steps = failed.read("RunLog").where("run_at = TIMESTAMP_NTZ '2024-02-01 02:00:00'").orderBy("step_no").collect()
+    assert [(r.step_name, r.status) for r in steps] == [("import", "SUCCESS"), ("fact", "SUCCESS"), ("refresh", "FAILED")]
+    last = run(3)
+    assert {r.EDH_DML_IND for r in last.read("TargetTable").collect()} == {"U"}
+    assert [r[0] for r in target(last)] == [r[0] for r in first]
+
+
+def test_merge_replaces_only_the_parts_that_its_orders_touch(spark, tmp_dir):
+    tables = _staged(spark, tmp_dir)
+    fact = keys.with_occurrence(fact_from_tables(tables)).checkpoint()
+    warehouse = Warehouse(spark, os.path.join(tmp_dir, "wh"))
+    parts = pipeline.merge_fact(warehouse, fact, NOW1, "etl", width=2)
+    assert len(parts) > 1
+    before = {part: set(warehouse.read("TargetTable", [part]).inputFiles()) for part in parts}
+    rows = {part: warehouse.read("TargetTable", [part]).count() for part in parts}
+    one = fact.where(pipeline.order_part(F.col("OrderId"), 2) == parts[0])
+    assert pipeline.merge_fact(warehouse, one, NOW2, "etl", width=2) == parts[:1]
+    after = {part: set(warehouse.read("TargetTable", [part]).inputFiles()) for part in parts}
+    assert [part for part in parts if after[part] != before[part]] == parts[:1]
+    assert {part: warehouse.read("TargetTable", [part]).count() for part in parts} == rows

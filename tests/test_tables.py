@@ -1,19 +1,52 @@
-"""Appending results into declared tables."""
+"""Warehouse tables: declared columns, and changes that show only once they are whole."""
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
-from martflow.sources.tables import insert_select
+import pytest
+from pyspark.sql import functions as F
 
+from martflow.schemas import STAGING_TABLES
+from martflow.sources.warehouse import Warehouse
 
-def test_insert_select_binds_by_name_and_coerces(spark, tmp_dir):
-    path = os.path.join(tmp_dir, "t")
-    ddl = "Id bigint, Amount decimal(18,2), Note string"
+TABLES = {"T": "Id bigint, Amount decimal(18,2), Note string"}
+
+
+def test_insert_binds_by_name_and_coerces(spark, tmp_dir):
+    warehouse = Warehouse(spark, tmp_dir, TABLES)
     first = spark.createDataFrame([(Decimal("1.005"), 7)], "amount decimal(10,3), id int")
-    insert_select(first, path, ddl)
-    insert_select(spark.createDataFrame([(8, "x")], "ID bigint, note string"), path, ddl)
-    rows = sorted(map(tuple, spark.read.parquet(path).collect()), key=lambda r: r[0])
-    assert rows == [(7, Decimal("1.01"), None), (8, None, "x")]
-    assert spark.read.parquet(path).columns == ["Id", "Amount", "Note"]
+    assert warehouse.insert("T", first) == 1
+    warehouse.insert("T", spark.createDataFrame([(8, "x")], "ID bigint, note string"))
+    found = Warehouse(spark, tmp_dir, TABLES).read("T")
+    assert sorted(map(tuple, found.collect())) == [(7, Decimal("1.01"), None), (8, None, "x")]
+    assert found.columns == ["Id", "Amount", "Note"]
+
+
+def test_one_call_creates_the_twelve_tables(spark, tmp_dir):
+    Warehouse(spark, tmp_dir).create()
+    warehouse = Warehouse(spark, tmp_dir)
+    for table in [*STAGING_TABLES, "SalesFact", "TargetTable", "AuditTable"]:
+        assert warehouse.read(table).count() == 0
+        assert warehouse.read(table).columns
+
+
+def test_written_rows_show_once_published(spark, tmp_dir):
+    rows = spark.range(10).select(F.col("id").alias("Id"))
+    warehouse = Warehouse(spark, tmp_dir, TABLES)
+    folders = warehouse.write("T", rows, F.col("Id") % 3)
+    assert Warehouse(spark, tmp_dir, TABLES).read("T").count() == 0
+    warehouse.publish({"T": folders})
+    warehouse.publish({"T": warehouse.write("T", rows.where("Id = 4"), F.lit(1))})
+    now = Warehouse(spark, tmp_dir, TABLES)
+    assert sorted(r.Id for r in now.read("T").collect()) == [0, 2, 3, 4, 5, 6, 8, 9]
+    assert sorted(r.Id for r in now.read("T", [1]).collect()) == [4]
+    assert len(now.read("T", [1, 7]).inputFiles()) == 1
+
+
+def test_the_second_of_two_runs_at_once_fails_and_changes_nothing(spark, tmp_dir):
+    one, other = Warehouse(spark, tmp_dir, TABLES), Warehouse(spark, tmp_dir, TABLES)
+    one.insert("T", spark.range(1).toDF("Id"))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        other.insert("T", spark.range(5).toDF("Id"))
+    assert Warehouse(spark, tmp_dir, TABLES).read("T").count() == 1
