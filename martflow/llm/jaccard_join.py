@@ -51,19 +51,23 @@ def band_keys(found: np.ndarray, bands: int) -> np.ndarray:
 
 
 def set_signatures(docs: DataFrame, k: int, bands: int) -> DataFrame:
-    """Per document: its set's size, two hashes that stand for the set, and its band keys."""
+    """Per document: its set's size, two hashes that stand for the set, its text's hash, and its band keys."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for *row, text in zip(batch["id"], batch["no_id"], batch["text_hash"], batch["text"], strict=True):
                 found = shingles(text, k)
                 whole = np.array([found.sum(), mix(found ^ np.uint64(7)).sum()], np.uint64).view(np.int64)
-                rows.append((doc_id, len(found), *whole, band_keys(found, bands).view(np.int64) if len(found) else []))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "h1", "h2", "bands"])
+                rows.append((*row, len(found), *whole, band_keys(found, bands).view(np.int64) if len(found) else []))
+            yield pd.DataFrame(rows, columns=["id", "no_id", "text_hash", "n_shingles", "h1", "h2", "bands"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id bigint, n_shingles bigint, h1 bigint, h2 bigint, bands array<bigint>")
+    # In pandas, a null would turn a batch's ids into floats.
+    whole = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), F.isnull("doc_id").alias("no_id"),
+                        F.xxhash64("text").alias("text_hash"), "text")
+    signed = whole.mapInPandas(run, "id bigint, no_id boolean, text_hash bigint, n_shingles bigint, h1 bigint, h2 bigint, "
+                                    "bands array<bigint>")
+    return signed.withColumn("doc_id", F.when(~F.col("no_id"), F.col("id"))).drop("id", "no_id")
 
 
 def occurrence_search(sets: list[np.ndarray], percent: int, apart: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
@@ -119,7 +123,7 @@ def _search_tasks(members: DataFrame, percent: int) -> DataFrame:
     tasks = pairs.select(F.col("a.component").alias("_c"), F.col("a.block").alias("t1"), F.col("b.block").alias("t2"))
     sides = tasks.select("*", F.explode(F.array_distinct(F.array("t1", "t2"))).alias("_b"))
     return placed.join(sides, (F.col("component") == F.col("_c")) & (F.col("block") == F.col("_b"))).select(
-        "node", "size", "block", "t1", "t2")
+        "node", "id", "text_hash", "size", "block", "t1", "t2")
 
 
 def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -131,16 +135,21 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: s
     z.  ``component_id`` is the smallest id reachable by links, the document's own included, and
     ``n_links`` the number of documents linked directly.  Texts of fewer words
     are one shingle; null texts and texts without words link with nothing.
-    Repeated rows of one id count as copies.  Other columns are ignored.
+    Repeated rows of one id count as copies, and different texts under one id
+    are compared as if they had their own.  A null id names no component
+    unless all ids in it are null.  Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     signed = set_signatures(rows, k, band_count(percent / 100)).checkpoint()
     worded = signed.where("n_shingles > 0")
     classes = worded.groupBy("n_shingles", "h1", "h2").agg(
-        F.min(F.struct("doc_id", "bands")).alias("first"), F.count("*").alias("size")).select(
-        F.col("n_shingles").alias("_n"), F.col("h1").alias("_h1"), F.col("h2").alias("_h2"),
-        F.col("first.doc_id").alias("node"), F.col("first.bands").alias("bands"), "size").checkpoint()
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "bands")).alias("first"),
+        F.count("*").alias("size")).select(
+        F.col("n_shingles").alias("_n"), F.col("h1").alias("_h1"), F.col("h2").alias("_h2"), F.col("first.doc_id").alias("id"),
+        F.col("first.text_hash").alias("text_hash"), F.col("first.bands").alias("bands"), "size").checkpoint()
+    # Classes are numbered as they are stored, so that every later read gives them the same numbers.
+    classes = classes.withColumn("node", F.monotonically_increasing_id())
 
     banded = classes.select("node", F.explode("bands").alias("band"))
     shared = (banded.groupBy(F.col("band").alias("_band")).agg(F.min("node").alias("b"), F.count("*").alias("_size"))
@@ -148,9 +157,10 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: s
     routes = banded.join(shared, F.col("band") == F.col("_band")).select(F.col("node").alias("a"), "b")
     routed = connected_components(routes).withColumnRenamed("node", "_node")
     members = classes.join(routed, F.col("node") == F.col("_node")).select(
-        "node", "component", F.col("_n").alias("n_shingles"), "size")
+        "node", "id", "text_hash", "component", F.col("_n").alias("n_shingles"), "size")
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("node")
         sets = [shingles(text, k) for text in group["text"]]
         order = np.argsort([len(s) for s in sets], kind="stable")
         group, sets = group.iloc[order], [sets[i] for i in order]
@@ -167,12 +177,16 @@ def jaccard_components(docs: DataFrame, k: int = 5, percent: int = 80, id_col: s
         return pd.DataFrame({"a": ids, "b": ids[root], "n": n_links})[n_links > 0]
 
     tasks = _search_tasks(members, percent).hint("shuffle_hash")
-    found = (rows.join(tasks, F.col("doc_id") == F.col("node")).select("node", "size", "block", "t1", "t2", "text")
+    same_text = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
+    found = (rows.join(tasks, same_text).select("node", "size", "block", "t1", "t2", "text")
              .groupBy("t1", "t2").applyInPandas(search, "a bigint, b bigint, n bigint").checkpoint())
-    joined = connected_components(found.select("a", "b")).withColumnRenamed("node", "_node")
+    joined = (connected_components(found.select("a", "b")).withColumnRenamed("node", "_node")
+              .join(classes.select("node", "id"), F.col("_node") == F.col("node")).select("_node", "component", "id"))
+    names = joined.groupBy(F.col("component").alias("_component")).agg(F.min("id").alias("name"))
+    joined = joined.join(names, F.col("component") == F.col("_component")).select("_node", "name")
     links = found.groupBy(F.col("a").alias("_a")).agg(F.sum("n").alias("_links"))
     named = (classes.join(joined, F.col("node") == F.col("_node"), "left").join(links, F.col("node") == F.col("_a"), "left")
-             .select("_n", "_h1", "_h2", F.coalesce("component", "node").alias("component_id"),
+             .select("_n", "_h1", "_h2", F.coalesce("name", "id").alias("component_id"),
                      (F.coalesce("_links", F.lit(0)) + F.col("size") - 1).alias("n_links")))
     same = (F.col("n_shingles") == F.col("_n")) & (F.col("h1") == F.col("_h1")) & (F.col("h2") == F.col("_h2"))
     return signed.join(named, same, "left").select(

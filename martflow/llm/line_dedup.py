@@ -70,20 +70,23 @@ def drop_boilerplate_lines(pages: DataFrame, site_col: str = "source", text_col:
     share of all pages goes from every site too.  Every other line stays as it was, in order;
     blank lines always stay.  A null site is a site of its own, a null text stays null
     with no lines, and a page all of whose lines go keeps an empty text.  All
-    other columns pass through.
+    other columns pass through, but for input columns named as the two that are added.
     """
-    common = boilerplate_lines(pages, site_col, text_col, max_ratio, min_pages)
-    joined = pages.join(common, F.col(site_col).eqNullSafe(F.col("_site")), "left")
-    if max_overall is None:
-        joined = joined.withColumn("_gone", F.col("_common"))
-    else:
-        joined = joined.crossJoin(F.broadcast(lines_of_all_sites(pages, text_col, max_overall))).withColumn(
-            "_gone", F.concat(F.coalesce("_common", F.array().cast("array<bigint>")), "_everywhere")).drop("_everywhere")
-    every = lines(F.col(text_col))
+    # Only these three columns meet the helper columns, so input columns may have any name.
+    others = [c for c in pages.columns if c != text_col]
+    rows = pages.select(F.col(site_col).alias("site"), F.col(text_col).alias("text"), F.struct(*others).alias("page"))
+    common = boilerplate_lines(rows, "site", "text", max_ratio, min_pages)
+    joined = rows.join(common, F.col("site").eqNullSafe(F.col("_site")), "left")
+    gone = F.col("_common")
+    if max_overall is not None:
+        joined = joined.crossJoin(F.broadcast(lines_of_all_sites(rows, "text", max_overall)))
+        gone = F.concat(F.coalesce("_common", F.array().cast("array<bigint>")), "_everywhere")
+    every = lines(F.col("text"))
     stays = F.when(F.col("_gone").isNull(), every).otherwise(
         F.filter(every, lambda line: ~F.coalesce(F.array_contains("_gone", _key(line)), F.lit(False))))
-    kept = joined.withColumn("_kept", stays)
-    out = {text_col: F.when(F.col(text_col).isNotNull(), F.array_join("_kept", "\n")),
-           "n_lines": F.size(every).cast("bigint"),
-           "n_dropped": (F.size(every) - F.size("_kept")).cast("bigint")}
-    return kept.withColumns(out).drop("_kept", "_common", "_gone", "_site")
+    kept = joined.withColumn("_gone", gone).withColumn("_kept", stays)
+    text = F.when(F.col("text").isNotNull(), F.array_join("_kept", "\n"))
+    return kept.select(*[text.alias(c) if c == text_col else F.col("page")[c].alias(c)
+                         for c in pages.columns if c not in ("n_lines", "n_dropped")],
+                       F.size(every).cast("bigint").alias("n_lines"),
+                       (F.size(every) - F.size("_kept")).cast("bigint").alias("n_dropped"))

@@ -50,24 +50,26 @@ def cycled_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str, source_col: str, size: Column, weights: tuple[float, ...],
-                budget_share: float = 1.0, max_repeats: int = 1, seed: int = 17) -> DataFrame:
+                budget_share: float = 1.0, max_repeats: int = 1, seed: int = 17,
+                shuffle_by: Column | None = None) -> DataFrame:
     """Return doc_id, source, size, source_size, target and taken for every document.
 
     ``taken`` counts the tokens the mix takes from the document: its size times
     the passes (0 to ``max_repeats``) that reach it.  Documents of size 0 or
     null are returned with nothing taken.  A null source is a source of its
-    own.  The order within a source depends on ids and ``seed`` alone, so runs
-    agree; repeated rows are separate documents.  Other columns are ignored.
+    own.  The order within a source depends on ids and ``seed`` alone, or on
+    ``shuffle_by`` first where ids differ between runs, so runs agree; repeated rows are separate documents.  Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
     sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                        F.coalesce(size, F.lit(0)).cast("bigint").alias("size")).checkpoint()
+                        F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
+                        F.xxhash64(F.col(id_col) if shuffle_by is None else shuffle_by, F.lit(seed)).alias("_shuffled")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(cycled_weights(totals, weights), budget_share, max_repeats)
     earlier = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     targets = targets.withColumn("_start", F.coalesce(F.sum("source_size").over(earlier), F.lit(0))).checkpoint()
 
-    queue = [F.col("source").asc_nulls_last(), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("size")]
+    queue = [F.col("source").asc_nulls_last(), F.col("_shuffled"), F.col("doc_id"), F.col("size")]
     served = add_running_totals(sized, queue, {"_served": F.col("size")})
     queues = targets.withColumnRenamed("source", "_source")
     placed = (served.join(queues, F.col("source").eqNullSafe(F.col("_source")))
