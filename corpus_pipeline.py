@@ -27,23 +27,35 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without boilerplate lines of their source or of all; ``n_chars`` follows the text."""
-    return (drop_boilerplate_lines(docs, max_overall=MIXED_SITES_RATIO).withColumn("n_chars", F.length("text").cast("bigint"))
-            .select(*docs.columns))
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("doc")
+    kept = drop_boilerplate_lines(docs.select("source", "text", others), max_overall=MIXED_SITES_RATIO)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return kept.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc`` with a ``row`` number of its own, as ids may be null or repeat.
+
+    Stages read stored files, which give their rows the same numbers each time.
+    """
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
 
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that near copies connect, the one with the smallest id."""
-    groups = jaccard_components(docs, k=5, percent=80).where("doc_id = component_id")
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Of documents that near copies connect, the one stored first."""
+    rows = numbered(docs)
+    firsts = jaccard_components(rows, k=5, percent=80, id_col="row", text_col="doc.text").where("doc_id = component_id")
+    return rows.join(firsts, F.col("row") == F.col("doc_id"), "left_semi").select("doc.*")
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the sources' target proportions; one that the mix passes twice is there twice."""
-    mix = mix_sources(docs, "doc_id", "source", count_words(F.col("text")), weights=(3, 1, 2),
-                      budget_share=1.5, max_repeats=2)
-    times = mix.where("taken > 0").select("doc_id", F.expr("CAST(taken DIV size AS INT)").alias("_times"))
-    return (docs.join(times.hint("shuffle_hash"), "doc_id")
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
+    rows = numbered(docs)
+    mix = mix_sources(rows, "row", "doc.source", count_words(F.col("doc.text")), weights=(3, 1, 2),
+                      budget_share=1.5, max_repeats=2, shuffle_by=F.struct("doc.doc_id", "doc.text"))
+    times = mix.where("taken > 0").select(F.col("doc_id").alias("taken_row"), F.expr("CAST(taken DIV size AS INT)").alias("times"))
+    return (rows.join(times.hint("shuffle_hash"), F.col("row") == F.col("taken_row"))
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
