@@ -62,22 +62,15 @@ def add_rank(df: DataFrame, order: list[Column], values: list[str], name: str =
              dense: bool = False, partitions: int | None = None) -> DataFrame:
     """Add a global rank over ``order``: 1 + rows strictly before (or distinct values before).
 
-    ``values`` are the columns whose equality makes a tie.  A hash of each row
-    is appended to the ordering so that a heavily repeated value is spread over
-    several range partitions instead of filling one; ranks are unaffected.
+    ``values`` are the columns that ``order`` sorts by; rows equal in them tie.
+    Only the distinct values are sorted, each with the number of its rows, so a
+    heavily repeated value is one row there.
     """
-    spread = order + [F.xxhash64(*[F.col(c) for c in df.columns])]
-    if dense:
-        distinct_values = df.select(*values).distinct()
-        ranked = add_running_totals(distinct_values, order, position=name, partitions=partitions)
-        return df.join(ranked, [df[v].eqNullSafe(ranked[v]) for v in values]).drop(
-            *[ranked[v] for v in values])
-    positioned = add_running_totals(df, spread, position="_row_pos", partitions=partitions)
-    firsts = positioned.groupBy(*[F.col(v).alias(f"_tie_{v}") for v in values]).agg(
-        F.min("_row_pos").alias(name))
-    cond = [F.col(v).eqNullSafe(F.col(f"_tie_{v}")) for v in values]
-    return (positioned.join(firsts, cond)
-            .drop(*[f"_tie_{v}" for v in values]).drop("_row_pos"))
+    counts = df.groupBy(*values).agg(F.count("*").alias("_rows"))
+    ranked = add_running_totals(counts, order, {"_upto": F.col("_rows")}, position="_nth", partitions=partitions)
+    rank = F.col("_nth") if dense else F.col("_upto") - F.col("_rows") + 1
+    ranked = ranked.select(*[F.col(v).alias(f"_tie_{v}") for v in values], rank.alias(name))
+    return df.join(ranked, [F.col(v).eqNullSafe(F.col(f"_tie_{v}")) for v in values]).drop(*[f"_tie_{v}" for v in values])
 
 
 def add_prior_max(df: DataFrame, order: list[Column], value: str, name: str,

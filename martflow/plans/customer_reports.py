@@ -137,3 +137,55 @@ def customer_name_quality(spark: SparkSession, root: str) -> DataFrame:
         F.when(~any_null, F.col("FullName") == joined).alias("exact_match"),
         F.when(~any_null, normalized_name(F.col("FullName")) == normalized_name(joined))
         .alias("normalized_match"))
+
+
+def customer_orders(lines: DataFrame) -> DataFrame:
+    """Each customer's orders with their date and ``_at``, their place among all orders by customer, date and id.
+
+    A customer's next order is the one at the next place, so a customer with very many orders needs no task of its own.
+    """
+    orders = lines.groupBy("CustomerID", "SalesOrderID").agg(F.min("OrderDate").alias("_date"))
+    return add_running_totals(orders, [F.asc("CustomerID"), F.asc("_date"), F.asc("SalesOrderID")], position="_at")
+
+
+def order_steps(orders: DataFrame) -> DataFrame:
+    """Every order that the same customer followed by another: its place ``_at`` and the ``_days`` to the next."""
+    later = orders.select((F.col("_at") - 1).alias("_at"), F.col("CustomerID").alias("_same"), F.col("_date").alias("_next"))
+    return (orders.join(later, "_at").where(F.col("CustomerID") == F.col("_same"))
+            .select("_at", "CustomerID", F.datediff("_next", "_date").alias("_days")))
+
+
+def next_category_purchased(spark: SparkSession, root: str) -> DataFrame:
+    """For each category in an order, the categories in the same customer's next order."""
+    lines = read_table(spark, root, "order_lines").where(F.col("CustomerID").isNotNull())
+    orders = customer_orders(lines)
+    bought = lines.select("CustomerID", "SalesOrderID", "ProductID").distinct().join(category_reach(spark, root), "ProductID")
+    held = (bought.select("CustomerID", "SalesOrderID", "CategoryName").distinct()
+            .join(orders, ["CustomerID", "SalesOrderID"]).select("_at", "CategoryName"))
+    first = order_steps(orders).join(held.withColumnRenamed("CategoryName", "from_category"), "_at")
+    second = held.select((F.col("_at") - 1).alias("_at"), F.col("CategoryName").alias("to_category"))
+    pairs = first.join(second, "_at").groupBy("from_category", "to_category").agg(
+        F.count("*").alias("steps"), F.countDistinct("CustomerID").alias("customers"), F.avg("_days").alias("avg_days"))
+    totals = first.groupBy("from_category").agg(F.count("*").alias("_all"))
+    return pairs.join(totals, "from_category").select(
+        "from_category", "to_category", "steps", "customers", (F.col("steps") / F.col("_all")).alias("share"), "avg_days")
+
+
+def return_after_late_first_order(spark: SparkSession, root: str, first_until: str = "2025-01-01") -> DataFrame:
+    """Whether new customers come back, by how their first order shipped.
+
+    Customers whose first order is later than ``first_until`` haven't had a year to return and don't count.
+    """
+    lines = read_table(spark, root, "order_lines").where(F.col("CustomerID").isNotNull())
+    orders = customer_orders(lines)
+    first = (orders.groupBy("CustomerID").agg(F.min_by(F.struct("SalesOrderID", "_date", "_at"), "_at").alias("_o"))
+             .select("CustomerID", "_o.*").where(F.col("_date") <= F.lit(first_until).cast("date")))
+    late = F.coalesce(F.col("ShipDate") > F.col("DueDate"), F.lit(False))
+    unknown = F.col("ShipDate").isNull() | F.col("DueDate").isNull()
+    shipment = (F.when(F.max(late), "Late").when(F.max(unknown), "Unknown").otherwise("On time"))
+    shipped = lines.groupBy("CustomerID", "SalesOrderID").agg(shipment.alias("shipment"))
+    back = first.join(shipped, ["CustomerID", "SalesOrderID"]).join(order_steps(orders).select("_at", "_days"), "_at", "left")
+    year = F.col("_days") <= 365
+    return back.groupBy(F.year("_date").cast("bigint").alias("Year"), "shipment").agg(
+        F.count("*").alias("customers"), F.count_if(F.col("_days") <= 90).alias("returned_90"), F.count_if(year).alias("returned_365"),
+        (F.count_if(year) / F.count("*")).alias("return_rate"), F.avg(F.when(year, F.col("_days"))).alias("avg_days"))

@@ -279,21 +279,20 @@ def dedupe_order_lines(spark: SparkSession, root: str, out_path: str | None = No
 
 def master_vs_lines_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per detail id in the master extract: same, changed or master_only against the lines."""
-    master = read_table(spark, root, "order_master_lines").select(*ORDER_LINE_COLUMNS).distinct()
-    lines = read_table(spark, root, "order_lines").select(*ORDER_LINE_COLUMNS).distinct()
-    both = master.intersect(lines)
-    key = "SalesOrderDetailID"
-    m = master.groupBy(key).agg(F.count("*").alias("master_versions"))
-    l = lines.groupBy(key).agg(F.count("*").alias("line_versions"))
-    b = both.groupBy(key).agg(F.count("*").alias("_both"))
-    joined = m.join(l, key, "left").join(b, key, "left")
-    lv = F.coalesce(F.col("line_versions"), F.lit(0))
-    both_n = F.coalesce(F.col("_both"), F.lit(0))
-    status = (F.when(lv == 0, F.lit("master_only"))
-              .when((lv == F.col("master_versions")) & (both_n == lv), F.lit("same"))
+    def versions(table: str, master: int) -> DataFrame:
+        return read_table(spark, root, table).select(*ORDER_LINE_COLUMNS, F.lit(master).alias("_m"), F.lit(1 - master).alias("_l"))
+
+    found = (versions("order_master_lines", 1).unionByName(versions("order_lines", 0))
+             .groupBy(*ORDER_LINE_COLUMNS).agg(F.max("_m").alias("_m"), F.max("_l").alias("_l")))
+    counts = (found.groupBy("SalesOrderDetailID")
+              .agg(F.sum("_m").alias("master_versions"), F.sum("_l").alias("line_versions"),
+                   F.sum(F.col("_m") * F.col("_l")).alias("_both"))
+              .where(F.col("master_versions") > 0))
+    status = (F.when(F.col("line_versions") == 0, F.lit("master_only"))
+              .when((F.col("line_versions") == F.col("master_versions")) & (F.col("_both") == F.col("line_versions")),
+                    F.lit("same"))
               .otherwise(F.lit("changed")))
-    return joined.select(key, status.alias("status"),
-                         F.col("master_versions").cast("bigint"), lv.cast("bigint").alias("line_versions"))
+    return counts.select("SalesOrderDetailID", status.alias("status"), "master_versions", "line_versions")
 
 
 def etl_load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -332,3 +331,56 @@ def product_pair_affinity(spark: SparkSession, root: str, min_orders: int = 5) -
         (F.col("orders_together") / F.lit(n_orders)).alias("support"),
         (F.col("orders_together") / F.col("_pa")).alias("confidence_ab"),
         (F.col("orders_together") / F.col("_pb")).alias("confidence_ba"))
+
+
+def fact_grain_revenue(spark: SparkSession, root: str, target: DataFrame) -> DataFrame:
+    """Revenue per category and month from the target, with its order lines recovered, beside the order lines' own.
+
+    The target repeats a line for every vendor of its product and every repeated
+    dimension row, so sums over its rows are too high.  A line counts once per category here.
+    """
+    line = ["SalesOrderDetailID", "OrderId", "OrderDate", "OrderQty", "UnitPrice", "UnitPriceDiscount", "ShipDate", "DueDate",
+            "CustomerId", "ProductId"]
+    recovered = target.select(*line, "CategoryName").distinct().withColumn("_rev", money.line_revenue())
+    month = [F.col("CategoryName"), calendar.year_number("OrderDate").alias("Year"), calendar.month_number("OrderDate").alias("Month")]
+
+    def side(lines: DataFrame, name: str, other: str) -> DataFrame:
+        none = F.lit(0)
+        return lines.groupBy(*month).agg(F.count("*").alias(f"{name}_lines"), F.sum("_rev").alias(f"{name}_revenue")).withColumns(
+            {f"{other}_lines": none, f"{other}_revenue": none})
+
+    both = side(recovered, "target", "report").unionByName(side(lines_by_category(spark, root), "report", "target"))
+    sums = both.groupBy("CategoryName", "Year", "Month").agg(
+        F.sum("target_lines").alias("target_lines"), cents(F.sum("target_revenue")).alias("target_revenue"),
+        F.sum("report_lines").alias("report_lines"), cents(F.sum("report_revenue")).alias("report_revenue"))
+    return sums.withColumn("difference", (F.col("report_revenue") - F.col("target_revenue")).cast(money.REPORT_CENTS_TYPE))
+
+
+def open_order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: order lines not shipped yet, how many of them are overdue, and their value.
+
+    Each line adds to the day it opens and takes off the day it ships, so days are summed
+    up from changes and no line is repeated for every day it is open.
+    """
+    lines = revenue_lines(spark, root)
+    lasting = lines.where(F.col("ShipDate").isNull() | (F.col("ShipDate") > F.col("OrderDate")))
+    late_from = F.greatest(F.date_add("DueDate", 1), F.col("OrderDate"))
+    overdue = F.col("DueDate").isNotNull() & (F.col("ShipDate").isNull() | (late_from < F.col("ShipDate")))
+
+    def change(day: Column, n: int, late: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(n).alias("n"), F.lit(late).alias("late"), (F.lit(n) * F.col("_rev")).alias("value"))
+
+    late = F.when(overdue, F.array(change(late_from, 0, 1), change(F.col("ShipDate"), 0, -1)))
+    events = F.concat(F.array(change(F.col("OrderDate"), 1, 0), change(F.col("ShipDate"), -1, 0)), F.coalesce(late, F.array()))
+    changes = lasting.select(F.inline(events)).where("day IS NOT NULL")
+    span = lines.agg(F.min("OrderDate").alias("a"), F.greatest(F.max("OrderDate"), F.max("ShipDate")).alias("b"))
+    days = span.where("a IS NOT NULL").select(F.explode(F.sequence("a", "b")).alias("day"))
+    # One row per calendar day, so the running totals below fit one task.
+    daily = days.join(changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("n", "late", "value")]), "day", "left")
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name).over(upto), F.lit(0))
+
+    return daily.select("day", total("n").cast("bigint").alias("open_lines"), total("late").cast("bigint").alias("overdue_lines"),
+                        cents(total("value")).alias("open_value"))
