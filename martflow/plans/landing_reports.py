@@ -15,6 +15,12 @@ from martflow.sources import csvlines, landing, staging
 from martflow.sources.tables import read_table, write_table
 from martflow.sources.warehouse import Warehouse
 
+# The list of file versions read so far, and the lines of the last call.
+RELOAD_TABLES = {
+    "Versions": "base_name string, file_path string, modified_at timestamp_ntz",
+    "Lines": "base_name string, file_path string, modified_at timestamp_ntz, line_no bigint, line string",
+}
+
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_lines")
@@ -38,14 +44,29 @@ def landing_file_versions(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("rewritten", F.col("versions") > 1)
 
 
-def reload_modified_files(spark: SparkSession, root: str) -> DataFrame:
-    """The data lines of the newest version per base name among wanted files."""
+def reload_modified_files(spark: SparkSession, root: str, seen_root: str | None = None) -> DataFrame:
+    """The data lines of the newest version per base name among wanted files.
+
+    With ``seen_root``, a folder kept between calls, versions that an earlier
+    call returned are left out before any line is read.
+    """
     lines = _landing(spark, root)
     versions = lines.select("file_path", "modified_at").distinct().where(
         landing.is_wanted(F.col("file_path")))
     winners = landing.newest(versions, landing.base_name(F.col("file_path")), "base_name")
-    won = lines.join(winners, ["file_path", "modified_at"])
-    cleaned = won.withColumn("line", csvlines.strip_carriage_returns(F.col("line")))
+    if seen_root is None:
+        return _version_lines(lines, winners)
+    seen = Warehouse(spark, seen_root, RELOAD_TABLES)
+    fresh = seen.write("Versions", winners.join(seen.read("Versions"), ["base_name", "file_path", "modified_at"], "left_anti"))
+    written = seen.write("Lines", _version_lines(lines, seen.written(fresh)))
+    # Lines and list become visible together, so a call that dies is repeated in full by the next.
+    seen.publish(replaced={"Lines": written}, added={"Versions": fresh})
+    return seen.read("Lines")
+
+
+def _version_lines(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    cleaned = lines.join(versions, ["file_path", "modified_at"]).withColumn(
+        "line", csvlines.strip_carriage_returns(F.col("line")))
     return (cleaned.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .select("base_name", "file_path", "modified_at", "line_no", "line"))
 

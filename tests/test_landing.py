@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pytest
 
 from martflow.plans import landing_reports
-from martflow.schemas import STAGING_TABLES
+from martflow.schemas import LANDING_LINES_DDL, STAGING_TABLES
 from support import data_dir
 
 INT_RE = re.compile(r"^\s*[+-]?\d+\s*$")
@@ -140,3 +140,20 @@ def test_file_versions_and_winners_match_python_reading(spark):
                 want.add((name, path, when, r.line_no, line))
     got_lines = {tuple(r) for r in landing_reports.reload_modified_files(spark, root).collect()}
     assert got_lines == want
+
+
+def test_a_second_reload_reads_only_files_changed_since(spark, tmp_dir):
+    """The landing lines are made up: one file changes between the calls."""
+    def land(versions: dict[str, int], mode: str) -> None:
+        rows = [(f"/up/Data/{name}", dt.datetime(2025, 1, day), n, f"{name} {day} {n}")
+                for name, day in versions.items() for n in (1, 2, 3)]
+        spark.createDataFrame(rows, LANDING_LINES_DDL).write.mode(mode).parquet(f"{tmp_dir}/landing_lines.parquet")
+
+    def reload() -> set:
+        return {r.line for r in landing_reports.reload_modified_files(spark, tmp_dir, f"{tmp_dir}/seen").collect()}
+
+    land({"a.csv": 1, "b.csv": 1}, "errorifexists")
+    assert reload() == {"a.csv 1 2", "a.csv 1 3", "b.csv 1 2", "b.csv 1 3"}
+    assert reload() == set()
+    land({"b.csv": 2}, "append")
+    assert reload() == {"b.csv 2 2", "b.csv 2 3"}
