@@ -241,6 +241,26 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(90, 96))
 
 
+@pytest.mark.parametrize("target_recall", [0.95, 1])
+def test_embedding_links_across_many_cells(spark, target_recall):
+    """Made-up vectors: pairs about as far apart as links may be, which many cell borders cut, and one large group."""
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(900, 8))
+    near = np.concatenate([base, base + rng.normal(scale=0.15, size=base.shape), base[:1] + rng.normal(scale=0.1, size=(300, 8))])
+    vectors = spark.createDataFrame([(i, v, 0) for i, v in enumerate(near.tolist())], "vec_id bigint, embedding array<double>, label int")
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    rows = embedding_components(vectors, target_recall=target_recall, cell_rows=25).orderBy("vec_id").collect()
+    got, group = np.array([r.n_links for r in rows]), np.arange(len(near))
+    for _ in range(50):
+        group = np.minimum(group, np.where(linked, group, len(near)).min(axis=1))
+    component = np.array([r.component_id for r in rows])
+    assert (got <= linked.sum(axis=1)).all() and got.sum() >= target_recall * linked.sum() and got.sum() % 2 == 0
+    assert (component >= group).all() and (component == group).mean() >= target_recall
+    assert ((got > 0) == (np.bincount(component, minlength=len(near))[component] > 1)).all()
+
+
 def test_captures_are_judged_as_of_fetch_time(spark):
     events = spark.createDataFrame(
         [("bad.com", "spam", "add", "2024-02-01"), ("bad.com", "spam", "remove", "2024-03-01"),
