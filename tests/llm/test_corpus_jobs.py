@@ -27,7 +27,7 @@ from martflow.llm.sharding import shard_documents
 from martflow.llm.substring_dedup import remove_repeated_strings
 from martflow.llm.texts import count_words
 from martflow.llm.token_files import WordTokenizer, read_token_files, write_token_files
-from martflow.llm.url_filters import judge_captures
+from martflow.llm.url_filters import judge_captures, spread_hot_keys, url_keys, validity_intervals
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, rank string, cuts int"
@@ -271,3 +271,28 @@ def test_captures_are_judged_as_of_fetch_time(spark):
          (4, "https://ok.com/ads/1?q", "2024-05-01"), (5, "https://ok.com/adsense", "2024-05-01"), (6, None, None), (7, "junk", "2024-05-01")],
         "page_id bigint, url string, fetched_at string").withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
     assert {r.page_id for r in judge_captures(pages, events).collect() if r.blocked} == {2, 4}
+    assert judge_captures(pages.limit(0), events).count() == 0
+    assert judge_captures(pages, events.limit(0)).where("blocked").count() == 0
+
+
+def test_captures_of_one_site_are_judged_in_many_parts(spark):
+    """Made-up captures: two thirds are of one listed site, and all share a top-level domain that no list holds."""
+    rng = random.Random(9)
+    events = [(p, c, a, d) for p, c in (("big.com", "site"), ("big.com/x", "page"), ("s3.com", "site"), ("s3.com", None))
+              for d, a in zip(sorted(rng.sample(range(100), 6)), ["add", "remove"] * 3, strict=True)]
+    pages = [(i, f"http://{'www.big' if i % 3 else f's{i % 5}'}.com/{rng.choice('xyz')}/{i}", rng.randrange(100)) for i in range(3000)]
+    expected = {}
+    for i, url, at in pages:
+        host, folder = url.split("/")[2], url.split("/")[3]
+        keys, last = {host, host.removeprefix("www."), f"{host}/{folder}"}, {}
+        for p, c, a, d in events:
+            if p in keys and d <= at:
+                last[p, c] = a
+        expected[i] = sorted({c or "unlabelled" for (_, c), a in last.items() if a == "add"})
+    events = spark.createDataFrame(events, "pattern string, category string, action string, at int")
+    captures = spark.createDataFrame(pages, "page_id bigint, url string, fetched_at int")
+    assert {r.page_id: r.categories for r in judge_captures(captures, events).collect()} == expected
+    asked, _ = spread_hot_keys(captures.select("url", "fetched_at", F.explode(url_keys(F.col("url"))).alias("_key")),
+                               validity_intervals(events))
+    sizes = {(r["_key"], r["_part"]): r["count"] for r in asked.groupBy("_key", "_part").count().collect()}
+    assert "com" not in {key for key, _ in sizes} and max(sizes.values()) < 100
