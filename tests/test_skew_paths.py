@@ -17,6 +17,27 @@ def test_many_copies_expand_in_chunks(spark):
     assert sorted(r.x for r in out) == sorted(r[3] for r in rows)
 
 
+def test_natural_keys_follow_from_counts_and_rows_move_once(spark):
+    rows = [(1, 1, 1, "a")] * 7 + [(1, 1, 1, "b")] * 2 + [(2, 5, 1, "c"), (None, 6, 1, "d"), (None, 6, 1, "d")]
+    df = spark.createDataFrame(rows, "OrderId bigint, SalesOrderDetailID bigint, VendorID bigint, x string")
+    numbered = keys.with_occurrence(df)
+    expected = sorted(map(tuple, numbered.select(*keys.NATURAL_KEY).collect()), key=str)
+    for chunk in (3, 100):
+        assert sorted(map(tuple, keys.natural_keys(df, chunk).collect()), key=str) == expected
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_keys_extended_by_a_later_run_keep_their_numbers(spark):
+    ddl = "OrderId bigint, SalesOrderDetailID bigint, VendorID bigint, x string"
+    first = spark.createDataFrame([(1, 1, 1, "a"), (2, 1, 1, "b")], ddl)
+    later = first.union(spark.createDataFrame([(1, 1, 1, "a")] * 2 + [(0, 1, 1, "c")], ddl))
+    known = keys.assign_seq_no(keys.natural_keys(first), None)
+    key_map = keys.assign_seq_no(keys.natural_keys(later), known)
+    out = keys.attach_seq_no(keys.with_occurrence(later), key_map)
+    assert sorted((r.OrderId, r.occ, r.SeqNo) for r in out.collect()) == [(0, 1, 3), (1, 1, 1), (1, 2, 4), (1, 3, 5), (2, 1, 2)]
+
+
 def test_fact_without_broadcasts_matches(spark):
     root = data_dir("sf0.01")
     expected = sorted(map(tuple, fact_jobs.sales_fact(spark, root).collect()), key=str)
