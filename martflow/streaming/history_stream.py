@@ -14,23 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.schemas import HISTORY_DDL
-from martflow.streaming.runner import read_batches, run_until_idle, write_batch
+from martflow.streaming.runner import file_stream, read_batches, run_until_idle, write_batch
 
 WINDOW_DDL = "window_start timestamp_ntz, statements bigint, failed bigint"
 
 
-def history_stream(spark: SparkSession, source_dir: str, max_files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(HISTORY_DDL)
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(source_dir))
+def history_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return file_stream(spark, source_dir, HISTORY_DDL, files_per_batch)
 
 
 def stream_failed_statements_by_hour(spark: SparkSession, source_dir: str, work_dir: str,
-                                     max_batches: int | None = None) -> DataFrame:
+                                     max_batches: int | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Statements and failures per hour of start time, late rows included."""
     out_dir = os.path.join(work_dir, "updates")
-    counts = history_stream(spark, source_dir).groupBy(F.window("start_time", "1 hour")).agg(
+    counts = history_stream(spark, source_dir, files_per_batch).groupBy(F.window("start_time", "1 hour")).agg(
         F.count("*").alias("statements"),
         F.count_if(F.col("execution_status") == "FAILED").alias("failed"))
 

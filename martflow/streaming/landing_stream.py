@@ -21,19 +21,16 @@ from pyspark.sql import functions as F
 from martflow.schemas import LANDING_LINES_DDL, staging_schema
 from martflow.sources import csvlines, landing
 from martflow.sources.staging import parse_lines
-from martflow.streaming.runner import read_batches, run_until_idle, write_batch
+from martflow.streaming.runner import file_stream, read_batches, run_until_idle, write_batch
 
 INGESTED_DDL = "file_path string, modified_at timestamp_ntz"
 LINES_DDL = "file_path string, file_name string, modified_at timestamp_ntz, line_no bigint, line string"
 QUARANTINE_DDL = "file_path string, line_no bigint, reason string"
 
 
-def landing_stream(spark: SparkSession, source_dir: str, max_files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landing lines arriving as Parquet files in ``source_dir`` (oldest file first)."""
-    return (spark.readStream.schema(LANDING_LINES_DDL)
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(source_dir))
+    return file_stream(spark, source_dir, LANDING_LINES_DDL, files_per_batch)
 
 
 def first_versions(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def _landing_lines_out(lines: DataFrame) -> DataFrame:
 
 
 def stream_landing_files(spark: SparkSession, source_dir: str, work_dir: str,
-                         max_batches: int | None = None) -> DataFrame:
+                         max_batches: int | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Ingest wanted landing files until the source is idle; return all ingested data lines.
 
     ``work_dir`` holds the checkpoint, the ingested-path table and the output;
@@ -71,14 +68,14 @@ def stream_landing_files(spark: SparkSession, source_dir: str, work_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(_landing_lines_out(first_versions(batch, batch_id, state_dir)), out_dir, batch_id)
 
-    writer = (landing_stream(spark, source_dir).writeStream.foreachBatch(handle)
+    writer = (landing_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(handle)
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
     run_until_idle(writer, max_batches=max_batches)
     return read_batches(spark, out_dir, LINES_DDL).drop("batch_id")
 
 
 def stream_typed_orders(spark: SparkSession, source_dir: str, work_dir: str,
-                        max_batches: int | None = None) -> DataFrame:
+                        max_batches: int | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Typed order lines from orders extracts as they land; bad lines go to quarantine."""
     out_dir = os.path.join(work_dir, "orders")
     bad_dir = os.path.join(work_dir, "quarantine")
@@ -97,7 +94,7 @@ def stream_typed_orders(spark: SparkSession, source_dir: str, work_dir: str,
                     bad_dir, batch_id)
         parsed.unpersist()
 
-    writer = (landing_stream(spark, source_dir).writeStream.foreachBatch(handle)
+    writer = (landing_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(handle)
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
     run_until_idle(writer, max_batches=max_batches)
     ddl = "file_path string, line_no bigint, " + ", ".join(

@@ -262,3 +262,13 @@ def test_merge_replaces_only_the_parts_that_its_orders_touch(spark, tmp_dir):
     after = {part: set(warehouse.read("TargetTable", [part]).inputFiles()) for part in parts}
     assert [part for part in parts if after[part] != before[part]] == parts[:1]
     assert {part: warehouse.read("TargetTable", [part]).count() for part in parts} == rows
+
+
+def test_stream_takes_many_small_files_in_one_batch(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    spark.range(60).select(F.col("id").alias("SalesOrderID"), F.lit("2024-01-05").cast("date").alias("OrderDate")).repartition(
+        6).write.parquet(src)
+    for files, batches in ((None, 1), (2, 3)):
+        work = os.path.join(tmp_dir, f"work-{files}")
+        order_stream.stream_revenue_by_order_date(spark, src, work, files_per_batch=files)
+        assert len([f for f in os.listdir(os.path.join(work, "updates")) if f.startswith("batch_id=")]) == batches
