@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm.hashing import prefix_sums, range_hashes, window_hashes
-from martflow.session import checkpoint_dir
+from martflow.session import scratch_root
+from martflow.sources.tables import write_table
 
 GRAM = 24
 #: Spans per task in the third round; a rank with more of them is compared in parts, then across parts.
@@ -75,6 +76,19 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInPandas(run, "rank bigint, span bigint, place bigint, doc_id bigint")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows, written and read back.  What was shuffled for them is removed from disk at once,
+    as corpora need several times their own size there, and not when the session happens to clean up."""
+    spark, name = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        path = write_table(df, scratch_root(spark, "repeated-strings"))
+    finally:
+        spark.conf.set(name, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _start(place: Column) -> Column:
     return F.shiftright(place, 32)
 
@@ -151,28 +165,28 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     texts shorter than ``length`` stay whole; rows of one id are one document,
     and rows without an id stay whole.
     """
-    checkpoint_dir(docs.sparkSession)
     every = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = every.where("doc_id IS NOT NULL")
     twice = F.col("place").bitwiseAND(F.lit(1))
     shared = (_runs(texts, length).groupBy(F.col("rank").alias("_rank")).agg(
         F.count("*").alias("n"), F.max(twice).alias("twice")).where("n > 1 OR twice = 1").select("_rank"))
-    runs = _runs(texts, length).join(shared, F.col("rank") == F.col("_rank"), "left_semi").checkpoint()
+    runs = _stored(_runs(texts, length).join(shared, F.col("rank") == F.col("_rank"), "left_semi"))
 
-    spans = runs.groupBy("rank", "span").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).checkpoint()
+    spans = _stored(runs.groupBy("rank", "span").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
     repeats = spans.where("n > 1").select(F.col("rank").alias("_rank"), F.col("span").alias("_span"), "first")
-    whole = (runs.join(repeats, (F.col("rank") == F.col("_rank")) & (F.col("span") == F.col("_span")))
-             .where(F.struct("doc_id", "place") > F.col("first"))
-             .select("doc_id", _start(F.col("place")).alias("start"), _length(F.col("place")).alias("length")).checkpoint())
+    whole = _stored(
+        runs.join(repeats, (F.col("rank") == F.col("_rank")) & (F.col("span") == F.col("_span")))
+        .where(F.struct("doc_id", "place") > F.col("first"))
+        .select("doc_id", _start(F.col("place")).alias("start"), _length(F.col("place")).alias("length")))
 
     kinds = (spans.groupBy(F.col("rank").alias("_rank"))
              .agg(F.count("*").alias("n_spans"), F.max(F.col("first.place").bitwiseAND(F.lit(1))).alias("twice"))
              .where("n_spans > 1 OR twice = 1"))
     parts = F.ceil(F.col("n_spans") / TASK_SPANS).cast("int")
-    mixed = spans.join(kinds, F.col("rank") == F.col("_rank")).select(
+    mixed = _stored(spans.join(kinds, F.col("rank") == F.col("_rank")).select(
         "rank", "first.doc_id", _start(F.col("first.place")).alias("start"), _length(F.col("first.place")).alias("length"),
-        F.pmod(F.col("span"), parts).cast("int").alias("part"), parts.alias("parts")).checkpoint()
+        F.pmod(F.col("span"), parts).cast("int").alias("part"), parts.alias("parts")))
     groups = max(1, mixed.count() // TASK_SPANS)
     compared = (_contexts(texts, mixed).groupBy(F.pmod(F.xxhash64("rank", "part"), F.lit(groups)).alias("_group"))
                 .applyInPandas(lambda group: repeated_windows(group, length),
@@ -200,5 +214,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
 
     known = texts.join(cuts.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "cuts")
     nameless = every.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(known.schema["cuts"].dataType))
-    return known.union(nameless).mapInPandas(
+    # A union keeps the column aliases of its first side.  Without them, the texts joined here and
+    # in _contexts are the same plan, and are shuffled once for both.
+    return nameless.union(known).mapInPandas(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")

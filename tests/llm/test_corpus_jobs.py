@@ -79,6 +79,16 @@ def test_repeated_strings_go_and_all_else_stays(docs, empty):
     assert remove_repeated_strings(empty).count() == 0
 
 
+def test_repeated_strings_shuffle_texts_once(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "documents")
+    shared = hashlib.sha512(b"passage").hexdigest()
+    spark.createDataFrame([(i, f"{i} {shared} {i * 7}") for i in range(20)], "doc_id long, text string").write.parquet(path)
+    found = remove_repeated_strings(spark.read.parquet(path))
+    assert sum(row.n_removed > 0 for row in found.collect()) == 19
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+
+
 @pytest.mark.parametrize(("k", "percent"), [(3, 90), (5, 80)])
 def test_jaccard_groups_equal_all_pairs(docs, empty, k, percent):
     sets = {}
