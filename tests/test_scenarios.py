@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,30 @@ def first_merge(spark, tmp_dir):
     return tables, fact, target, key_map
 
 
+def test_merge_follows_the_number_of_rows_of_a_repeated_key(spark, first_merge):
+    _, fact, target, key_map = first_merge
+    before = _by_seq(target)
+    key = {c: before[1][c] for c in keys.FACT_KEY}
+    one = spark.createDataFrame([r for r in fact.collect() if {c: r[c] for c in keys.FACT_KEY} == key][:1], fact.schema)
+    held = {n for n, r in before.items() if {c: r[c] for c in keys.FACT_KEY} == key}
+    copies = len(held) + 2
+    more, more_map = _merge(spark, one.withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_n"), target, key_map, NOW2)
+    rows = _by_seq(more)
+    assert sorted(rows) == list(range(1, 11))
+    assert {n for n, r in rows.items() if r.EDH_DML_IND == "U"} == held
+    assert {n: r for n, r in rows.items() if n in before and n not in held} == {n: r for n, r in before.items() if n not in held}
+    fewer, _ = _merge(spark, one, more, more_map, "2024-02-01 02:00:00")
+    again = _by_seq(fewer)
+    assert [n for n in again if again[n] != rows[n]] == [1] and sorted(again) == sorted(rows)
+
+
+def test_merge_leaves_fact_rows_where_they_were_numbered(spark, first_merge):
+    _, fact, target, key_map = first_merge
+    merged, _ = pipeline.refresh_target(keys.with_occurrence(fact), target, key_map, NOW2, "etl", "2025-01-01")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(\S*SeqNo", plan)
+
+
 def test_first_merge_inserts(first_merge):
     _, _, target, _ = first_merge
     rows = _by_seq(target)
