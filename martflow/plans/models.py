@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
@@ -23,10 +21,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.ranking import add_running_totals
+from martflow.operators.recommend import best_new_products
 from martflow.plans.customer_reports import RFM_AS_OF
 from martflow.plans.sales_reports import category_reach, revenue_lines
 from martflow.session import checkpoint_dir, scratch_root
@@ -183,21 +182,8 @@ def product_recommendations(spark: SparkSession, root: str, per_customer: int =
     als = ALS(userCol="_u", itemCol="_i", ratingCol="n", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=10.0, seed=7, coldStartStrategy="drop")
     model = als.fit(indexed)
-    bought = indexed.select("_u", "_i")
-    # A customer with at most 2**band * per_customer purchases has `per_customer` products
-    # that it did not buy among its best (2**band + 1) * per_customer.
-    bands = bought.groupBy("_u").agg(
-        F.length(F.bin(F.floor((F.count("*") - 1) / per_customer))).alias("_band")).checkpoint()
-    candidates = reduce(DataFrame.unionByName, [
-        model.recommendForUserSubset(bands.where(F.col("_band") == band), (2 ** band + 1) * per_customer)
-        for (band,) in sorted(bands.select("_band").distinct().collect())] or [model.recommendForUserSubset(bands, 1)])
-    recs = (candidates.select("_u", F.explode("recommendations").alias("_r"))
-            .select("_u", F.col("_r._i").alias("_i"), F.col("_r.rating").alias("score"))
-            .join(bought, ["_u", "_i"], "left_anti"))
-    ranked = recs.withColumn("rank", F.row_number().over(
-        Window.partitionBy("_u").orderBy(F.desc("score"), F.asc("_i"))))
-    out = (ranked.where(F.col("rank") <= per_customer)
-           .join(user_ids, "_u").join(item_ids, "_i")
+    ranked = best_new_products(model.userFactors, model.itemFactors, indexed.select("_u", "_i"), per_customer)
+    out = (ranked.join(user_ids, "_u").join(item_ids, "_i")
            .select("CustomerID", "ProductID", F.col("rank").cast("bigint"),
                    F.col("score").cast("double")))
     return out

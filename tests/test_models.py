@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from martflow.operators.recommend import best_new_products
 from martflow.plans import approx, models
 from martflow.sources.tables import read_table
 from support import data_dir, duck
@@ -122,3 +123,18 @@ def test_every_customer_gets_as_many_recommendations_as_products_allow(spark):
     got = {r.CustomerID: r["count"] for r in
            models.product_recommendations(spark, ROOT, per_customer=3).groupBy("CustomerID").count().collect()}
     assert got == {customer: min(3, n) for customer, n in left.items() if n}
+
+
+def test_tiles_give_the_same_products_as_all_scores(spark):
+    """Random factors, made up for the test; small tiles, so that every customer's best come from several."""
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(40, 4)).astype("float32"), rng.normal(size=(30, 4)).astype("float32")
+    bought = {(u, int(i)) for u in range(40) for i in rng.choice(30, 1 + 29 * (u == 7), replace=False)}
+    frames = [spark.createDataFrame([(k, [float(x) for x in row]) for k, row in enumerate(m)], "id int, features array<float>")
+              for m in (users, items)]
+    got = best_new_products(*frames, spark.createDataFrame(sorted(bought), "_u int, _i int"), 5,
+                            customers_per_tile=16, products_per_tile=8).collect()
+    scores = users @ items.T
+    want = {(u, i, rank) for u in range(40) for rank, i in enumerate(
+        sorted((i for i in range(30) if (u, i) not in bought), key=lambda i: -scores[u, i])[:5], 1)}
+    assert {(r["_u"], r["_i"], r["rank"]) for r in got} == want and len(got) == 39 * 5
