@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import time
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from martflow.schemas import STAGING_TABLES
+from martflow.sources.tables import write_table
 from martflow.sources.warehouse import Warehouse
 
 TABLES = {"T": "Id bigint, Amount decimal(18,2), Note string"}
@@ -50,3 +53,18 @@ def test_the_second_of_two_runs_at_once_fails_and_changes_nothing(spark, tmp_dir
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         other.insert("T", spark.range(5).toDF("Id"))
     assert Warehouse(spark, tmp_dir, TABLES).read("T").count() == 1
+
+
+def test_a_written_table_leaves_no_shuffled_rows_on_disk(spark, tmp_dir):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    path = write_table(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), os.path.join(tmp_dir, "counts"))
+    for _ in range(100):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.read.parquet(path).count() == 7
