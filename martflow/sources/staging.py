quarantine_bad_landing_lines: split each landing line once

Symptom: Checking 342,301 landing lines took 7,213 CPU seconds per GB of input, nearly all of it in one stage of JVM code (69 s of CPU).
Evidence: The optimizer moved the filter on the reason below the split, so the plan held 386 copies of the split and a line was split again for every check of a field.
Fix: Each line is split once in a projection, and an explode gives a row per reason in place of the filter. The file name is compared once as well, before lines are cleaned.
Effect: at 1 GB of input CPU 1398 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 118 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4855 -> 436 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 306 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 861 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 80 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -96,23 +96,21 @@ def import_staging_tables(spark: SparkSession, landing_lines: DataFrame, staging
 def quarantine_lines(landing_lines: DataFrame) -> DataFrame:
     """Every failing data line of every staging-file version, with its reason.
 
-    One pass: each line is tagged with its table from the base name, split in
-    that table's dialect and checked against that table's schema.
+    One pass: each line is split once, in the dialect of the table that its file
+    name stands for, and checked against that table's schema.
     """
-    lower_base = F.lower(landing.base_name(F.col("file_path")))
-    table_col = None
-    for table, (fname, _, _) in STAGING_TABLES.items():
-        cond = lower_base == f"{fname}.csv"
-        table_col = (F.when(cond, F.lit(table)) if table_col is None
-                     else table_col.when(cond, F.lit(table)))
-    tagged = (landing_lines.where(F.lower(F.col("file_path")).endswith(".csv"))
-              .withColumn("_table", table_col).where(F.col("_table").isNotNull()))
-    lines = landing.data_lines(tagged)
-    reason = None
-    for table, (_, dialect, _) in STAGING_TABLES.items():
-        fields = csvlines.split_fields(F.col("line"), dialect)
-        r = csvlines.line_reason(fields, staging_schema(table))
-        cond = F.col("_table") == table
-        reason = F.when(cond, r) if reason is None else reason.when(cond, r)
-    return (lines.select("file_path", "modified_at", "line_no", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    file_name = F.lower(landing.base_name(F.col("file_path")))
+    tables = {f"{name}.csv": table for table, (name, _, _) in STAGING_TABLES.items()}
+    quoted = [name for name, table in tables.items() if STAGING_TABLES[table][1] == "quoted"]
+    line = F.col("line")
+    fields = (F.when(F.col("_file").isin(quoted), csvlines.split_fields(line, "quoted"))
+              .otherwise(csvlines.split_fields(line, "plain")))
+    lines = (landing.data_lines(landing_lines.where(file_name.isin(list(tables))))
+             .withColumn("_file", file_name).withColumn("_fields", fields))
+    reason = F
+    for name, table in tables.items():
+        reason = reason.when(F.col("_file") == name, csvlines.line_reason(F.col("_fields"), staging_schema(table)))
+    # A row for each reason, so none for a good line.  Spark would move a filter on the
+    # reason below the split, and split the line again for every check of a field.
+    reasons = F.array_compact(F.array(reason))
+    return lines.select("file_path", "modified_at", "line_no", F.explode(reasons).alias("reason"))

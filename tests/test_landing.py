@@ -11,6 +11,7 @@ import pytest
 
 from martflow.plans import landing_reports
 from martflow.schemas import LANDING_LINES_DDL, STAGING_TABLES
+from martflow.sources import staging
 from support import data_dir
 
 INT_RE = re.compile(r"^\s*[+-]?\d+\s*$")
@@ -86,6 +87,23 @@ def test_quarantine_matches_python_reading(spark, scale):
     assert got == py_quarantine(rows)
 
 
+def test_quarantine_splits_each_line_once(spark):
+    """The landing lines are made up, with missing values, copies and files that no table takes."""
+    day = dt.datetime(2025, 1, 1)
+    rows = [("/up/VendorProduct.CSV", day, n, line) for n, line in enumerate(
+                ["a,b", "1,2", "1,x", "1,x,3", "", "\r", "\\N,", None, "\ufeffx,1\r"], 1)]
+    rows += [("/up/vendors.csv", day, 2, '1,"a,b",,"3",yes'), ("/up/vendors.csv", None, 3, '1,"a,b",,"x",yes'),
+             ("/up/vendorproduct.txt", day, 2, "x"), ("/up/other.csv", day, 2, "x"), (None, day, 2, "x"),
+             ("/up/vendorproduct.csv", day, None, "x"), ("vendorproduct.csv", day, 2, "x"), ("vendorproduct.csv", day, 2, "x")]
+    bad = staging.quarantine_lines(spark.createDataFrame(rows, LANDING_LINES_DDL))
+    assert sorted((tuple(r) for r in bad.collect()), key=str) == sorted([
+        ("/up/VendorProduct.CSV", day, 3, "BAD_VALUE:VendorID"),
+        ("/up/VendorProduct.CSV", day, 4, "FIELD_COUNT"), ("/up/VendorProduct.CSV", day, 9, "BAD_VALUE:ProductID"),
+        ("/up/vendors.csv", None, 3, "BAD_VALUE:CreditRating"),
+        ("vendorproduct.csv", day, 2, "FIELD_COUNT"), ("vendorproduct.csv", day, 2, "FIELD_COUNT")], key=str)
+    assert bad._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_products_load_matches_python_reading(spark):
     root = data_dir("sf0.01")
     rows = spark.read.parquet(f"{root}/landing_lines.parquet").collect()
