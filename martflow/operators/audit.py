continue_hourly_refresh: move audit rows once per run

Symptom: Four hourly runs over ten times the sf0.1 tables wrote 863 MB of shuffle data and read 877 MB, about half of it for the audit log.
Evidence: In Spark's event log each run moved its 313,847 audit rows by time (42 MB), again by partition number to number them (38 MB), and from the second run on by Batch_ID to look for repeats (46 MB).
Fix: Positions are given out while the sorted rows are written, so rows needn't move again. New rows meet only Batch_IDs logged for the same time, and don't move if there are none. Columns that the log lacks are dropped before the sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 1041 s, shuffle 5.21 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.24 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 445 -> 344 MB; at 6 GB of input CPU 3895 -> 2884 s, shuffle 30.02 -> 11.26 GB, spill 3.18 -> 0.00 GB, read 7.20 -> 6.49 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 1040 -> 621 MB; with hot keys, at 1 GB of input CPU 1610 -> 1363 s, shuffle 5.29 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.24 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 411 -> 344 MB.

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martflow.operators.merge import merge_insert_only
 from martflow.operators.ranking import add_running_totals
 from martflow.schemas import AUDIT_DDL
-from martflow.sources.tables import read_or_empty
+from martflow.sources.tables import empty_table, read_or_empty
 
 AUDIT_COLUMNS = ["Batch_ID", "SP_Name", "Status", "Start_Time", "End_Time", "Description", "SQL",
                  "Rows_affected", "Executing_User"]
@@ -27,12 +27,8 @@ def audit_rows(history: DataFrame, procedures: DataFrame, now: dt.datetime | str
     """The audit rows of one run at ``now``."""
     procs = (procedures.select("procedure_name", "procedure_owner",
                                                  "procedure_definition"))
-    pairs = history.join(procs, history[history_key] == procs[procedure_key])
-    order = [F.desc("start_time"), F.asc("query_id"), F.asc("procedure_name")]
-    numbered = add_running_totals(pairs, order, position="_n")
-    stamp = F.date_format(F.lit(str(now)).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss.SSS")
-    return numbered.select(
-        F.concat(stamp, F.lit("-"), F.col("_n").cast("string")).alias("Batch_ID"),
+    pairs = history.join(procs, history[history_key] == procs[procedure_key]).select(
+        "query_id",
         F.col("procedure_name").alias("SP_Name"),
         F.col("execution_status").alias("Status"),
         F.col("start_time").alias("Start_Time"),
@@ -41,6 +37,22 @@ def audit_rows(history: DataFrame, procedures: DataFrame, now: dt.datetime | str
         F.col("query_text").alias("SQL"),
         F.col("rows_produced").cast("bigint").alias("Rows_affected"),
         F.col("user_name").alias("Executing_User"))
+    numbered = add_running_totals(pairs, [F.desc("Start_Time"), F.asc("query_id"), F.asc("SP_Name")], position="_n")
+    return numbered.withColumn("Batch_ID", F.concat(_run_prefix(now), F.col("_n").cast("string"))).select(*AUDIT_COLUMNS)
+
+
+def _run_prefix(now: dt.datetime | str) -> Column:
+    """What the Batch_IDs of a run at ``now`` begin with."""
+    return F.concat(F.date_format(F.lit(str(now)).cast("timestamp_ntz"), "yyyy-MM-dd HH:mm:ss.SSS"), F.lit("-"))
+
+
+def logged_ids(audit_log: DataFrame, now: dt.datetime | str) -> DataFrame:
+    """The Batch_IDs already in the log that a run at ``now`` could repeat: those of the same time.
+
+    Usually there are none, and the optimizer is told so, so that new rows needn't be moved to meet them.
+    """
+    ids = audit_log.select("Batch_ID").where(F.col("Batch_ID").startswith(_run_prefix(now)))
+    return empty_table(ids.sparkSession, ids.schema) if ids.isEmpty() else ids
 
 
 def append_audit(audit_path: str, rows: DataFrame) -> int:

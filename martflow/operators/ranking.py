@@ -5,7 +5,8 @@ Instead the rows are range-partitioned on the ordering (Spark samples the
 bounds), sorted within partitions and checkpointed, which fixes which rows
 sit in which partition.  Each partition then numbers and sums its own rows,
 and a table with one row per partition supplies the offsets; that table is
-bounded by the partition count, so broadcasting it is safe.
+bounded by the partition count, so broadcasting it is safe.  Positions alone
+are given out while the sorted rows are written, so that rows move only once.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def add_running_totals(df: DataFrame, order: list[Column], sums: dict[str, Colum
     Ties in ``order`` are numbered in an arbitrary but fixed order; callers
     that need tie-aware ranks use :func:`add_rank`.
     """
-    sums = sums or {}
+    if not sums:
+        return _add_position(df, order, position, partitions)
     checkpoint_dir(df.sparkSession)
     ranged = (_range_partitioned(df, order, partitions)
               .withColumn("_pid", F.spark_partition_id())
@@ -58,6 +60,19 @@ def add_running_totals(df: DataFrame, order: list[Column], sums: dict[str, Colum
     return out.drop(*drop)
 
 
+def _add_position(df: DataFrame, order: list[Column], position: str, partitions: int | None) -> DataFrame:
+    """Add ``position`` (1..N in ``order``).  Ids rise by one within a partition, so they only need shifting."""
+    checkpoint_dir(df.sparkSession)
+    ranged = (_range_partitioned(df, order, partitions).sortWithinPartitions(*order)
+              .withColumns({"_pid": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+              .checkpoint(eager=True))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranged.groupBy("_pid").agg(F.count("*").alias("_cnt"), F.min("_id").alias("_first")).select(
+        "_pid", (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return (ranged.join(F.broadcast(shifts), "_pid")
+            .withColumn(position, F.col("_id") + F.col("_shift")).drop("_pid", "_id", "_shift"))
+
+
 def add_rank(df: DataFrame, order: list[Column], values: list[str], name: str = "rank",
              dense: bool = False, partitions: int | None = None) -> DataFrame:
     """Add a global rank over ``order``: 1 + rows strictly before (or distinct values before).

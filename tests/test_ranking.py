@@ -29,6 +29,18 @@ def test_rank_and_running_sum(spark, values):
     assert {r.id: (r.pos, r.cum) for r in totals} == expect
 
 
+def test_positions_move_each_row_once(spark):
+    values = [3, None, 1, 3, 2, None, 7, 3]
+    df = spark.createDataFrame([(v, str(v)) for v in values], "v bigint, text string")
+    placed = add_running_totals(df, [F.desc_nulls_last("v")], position="pos", partitions=3)
+    # Only the row counts of the partitions are moved after the rows are sorted.
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(_pid") == 1
+    found = sorted((r.pos, r.v, r.text) for r in placed.collect())
+    ordered = [7, 3, 3, 3, 2, 1, None, None]
+    assert found == [(n, v, str(v)) for n, v in enumerate(ordered, 1)]
+    assert add_running_totals(df.limit(0), [F.asc("v")], position="pos").count() == 0
+
+
 def test_prior_max(spark):
     rows = [(1, 5), (2, 3), (3, 9), (4, 1), (5, 7)]
     df = spark.createDataFrame(rows, "id bigint, v bigint")

@@ -205,9 +205,18 @@ def test_audit_runs_are_idempotent_per_time(spark, tmp_dir):
     assert audit.append_audit(path, audit.audit_rows(history, procs, "2024-02-01 00:00:00")) == 6
     assert audit.append_audit(path, audit.audit_rows(history, procs, "2024-02-01 00:00:00")) == 0
     assert audit.append_audit(path, audit.audit_rows(history, procs, "2024-02-01 01:00:00")) == 6
-    ids = sorted(r.Batch_ID for r in spark.read.parquet(path).collect())
+    log = spark.read.parquet(path)
+    ids = sorted(r.Batch_ID for r in log.collect())
     assert ids[0] == "2024-02-01 00:00:00.000-1" and len(ids) == 12
 
+    def fresh(now):
+        return merge.merge_insert_only(audit.logged_ids(log, now), audit.audit_rows(history, procs, now), ["Batch_ID"])
+
+    assert fresh("2024-02-01 01:00:00").count() == 0
+    later = fresh("2024-02-01 02:00:00")
+    assert later.count() == 6
+    assert "LeftAnti" not in later._jdf.queryExecution().optimizedPlan().toString()
+
 
 def _landing_files(spark, folder, batches):
     for k, rows in enumerate(batches):
